@@ -24,8 +24,11 @@ def haversine_km(lon1, lat1, lon2, lat2) -> Column:
     dlat = p2 - p1
     dlon = F.radians(c[2]) - F.radians(c[0])
     a = F.lit(0.5) - F.cos(dlat) / 2 + F.cos(p1) * F.cos(p2) * (F.lit(1.0) - F.cos(dlon)) / 2
-    a = F.when(a < 0, F.lit(0.0)).when(a > 1, F.lit(1.0)).otherwise(a)
-    return F.lit(EARTH_DIAMETER_KM) * F.asin(F.sqrt(a))
+    # greatest/least skip nulls, so nullness is restored from the inputs; this keeps a
+    # single copy of the expression for a.
+    clamped = F.least(F.greatest(a, F.lit(0.0)), F.lit(1.0))
+    complete = c[0].isNotNull() & c[1].isNotNull() & c[2].isNotNull() & c[3].isNotNull()
+    return F.when(complete, F.lit(EARTH_DIAMETER_KM) * F.asin(F.sqrt(clamped)))
 
 
 def trip_distance_km() -> Column:

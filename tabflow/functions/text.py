@@ -19,7 +19,12 @@ def _c(x) -> Column:
 
 def normalise_label(x) -> Column:
     """Trim and lower-case: case and surrounding white space never change the value."""
-    return F.lower(F.trim(_c(x)))
+    return F.lower(strip_spaces(x))
+
+
+def strip_spaces(x) -> Column:
+    """Remove leading and trailing white space of any kind."""
+    return F.regexp_replace(_c(x), r"^\s+|\s+$", "")
 
 
 def normalise_spaces(x) -> Column:

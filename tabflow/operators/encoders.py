@@ -388,8 +388,9 @@ def target_encode_out_of_fold(df: DataFrame, col: str, target: str, fold_col: st
            .groupBy(col, fold_col).agg(F.count(F.lit(1)).alias("_ln"), F.sum(y).alias("_ls")))
     lvl_tot = lvl.groupBy(col).agg(F.sum("_ln").alias("_tn"), F.sum("_ls").alias("_ts"))
     fold_values = [r[0] for r in per_fold.select(fold_col).collect()]
-    every_fold = F.explode(F.array(*[F.lit(v) for v in fold_values]))
-    other = (lvl_tot.withColumn(fold_col, every_fold.cast(df.schema[fold_col].dataType))
+    fold_type = df.schema[fold_col].dataType
+    every_fold = F.explode(F.array(*[F.lit(v).cast(fold_type) for v in fold_values]))
+    other = (lvl_tot.withColumn(fold_col, every_fold)
              .join(lvl, on=[col, fold_col], how="left")
              .select(col, fold_col,
                      (F.col("_tn") - F.coalesce(F.col("_ln"), F.lit(0))).alias("_on"),

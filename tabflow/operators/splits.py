@@ -87,14 +87,15 @@ def assign_holdout(df: DataFrame, id_col: str, test_share: float = 0.2, seed: in
 
 def split_frames(df: DataFrame, id_col: str, test_share: float = 0.2, seed: int = 0,
                  stratify: str | None = None) -> tuple[DataFrame, DataFrame]:
-    """(train, test) frames from ``assign_holdout``; the assignment is cut from the
-    lineage so both sides see one fixed assignment."""
+    """(train, test) frames from ``assign_holdout``.
+
+    The tagged table is checkpointed once into the shared folder: both sides then read
+    one fixed assignment, and the several passes a fit makes over the training side
+    read materialised rows instead of recomputing the upstream plan.
+    """
     from tabflow.session import cut_lineage
 
-    sides = cut_lineage(assign_holdout(df.select(id_col, *([stratify] if stratify else [])),
-                                       id_col, test_share, seed, stratify)
-                        .select(id_col, "split"))
-    tagged = df.join(sides, on=id_col, how="inner")
+    tagged = cut_lineage(assign_holdout(df, id_col, test_share, seed, stratify))
     return (tagged.filter(F.col("split") == "train").drop("split"),
             tagged.filter(F.col("split") == "test").drop("split"))
 
