@@ -529,11 +529,19 @@ TARGET_CATS = [f"cat{i}" for i in range(99, 117)]
 def run_claim_log_price_job(spark, data_dir, seed: int = SEED) -> JobResult:
     """Median-filled numbers, one-hot cat1-cat98 (sparse, unseen all zero),
     target-encoded cat99-cat116; boosted trees on log1p(loss), mapped back by expm1 and
-    floored at 0."""
+    floored at 0.
+
+    Encodings are fitted on training rows only. Training rows themselves get out-of-fold
+    encodings (a row never sees its own target), so the trees do not learn the leak of
+    in-sample level means; shallow trees keep the fit within what the rows support.
+    """
     train, test = _claim_split(spark, data_dir, seed)
     med = encoders.MedianImputer(CL.CONTS).fit(train)
     te_cols = [f"{c}_te" for c in TARGET_CATS]
     tenc = encoders.TargetEncoder(TARGET_CATS, "y", te_cols).fit(train)
+    train_enc = splits.assign_folds(train, "id", 5, seed + 1)
+    for c, o in zip(TARGET_CATS, te_cols):
+        train_enc = encoders.target_encode_out_of_fold(train_enc, c, "y", "fold", o)
     idx = [f"_i_{c}" for c in ONE_HOT_CATS]
     onehot = Pipeline(stages=[
         StringIndexer(inputCols=ONE_HOT_CATS, outputCols=idx, stringOrderType="alphabetAsc",
@@ -541,11 +549,14 @@ def run_claim_log_price_job(spark, data_dir, seed: int = SEED) -> JobResult:
         MLOneHotEncoder(inputCols=idx, outputCols=[f"_o_{c}" for c in ONE_HOT_CATS],
                         dropLast=True, handleInvalid="keep")]).fit(train)
     cols = CL.CONTS + te_cols + [f"_o_{c}" for c in ONE_HOT_CATS]
+
     def prep(df):
-        return models.assemble(onehot.transform(tenc.transform(med.transform(df))), cols)
+        return models.assemble(onehot.transform(med.transform(df)), cols)
 
-    model = models.boosted_regressor(60, 4, 0.1, 0.8, 0.8, seed).fit(prep(train).withColumn("label", F.col("y")))
-    scored = model.transform(prep(test)) \
+    tr = cut_lineage(prep(train_enc).withColumn("label", F.col("y")).select("features", "label"))
+    booster = models.boosted_regressor(100, 2, 0.05, 0.8, 1.0, seed).setMinInstancesPerNode(20)
+    model = booster.fit(tr)
+    scored = model.transform(prep(tenc.transform(test))) \
         .withColumn("loss_pred", floor_at(F.expm1(F.col("prediction")), 0.0)) \
         .withColumn("_log_pred", F.log1p("loss_pred"))
     return _finish("claim_log_price_job", scored, ["id", "loss_pred"], "r2_log", _r2("y", "_log_pred"))
