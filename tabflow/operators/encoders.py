@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.operators.ranking import add_exclusive_sums
+from tabflow.operators.relational import join_lookup
 
 MAX_ONE_HOT_LEVELS = 10_000
-BROADCAST_ROWS = 1_000_000
 
 
 def _long_form(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -328,15 +328,17 @@ def smoothing_weight(n: Column, min_samples: float = 20.0, smoothing: float = 10
 
 
 class TargetEncoderModel:
-    def __init__(self, table: DataFrame, cols: list[str], out_cols: list[str], prior: float):
+    def __init__(self, table: DataFrame, cols: list[str], out_cols: list[str], prior: float,
+                 sizes: dict[str, int] | None = None):
         self.table, self.cols, self.out_cols, self.prior = table, cols, out_cols, prior
+        self.sizes = sizes or {}
 
     def transform(self, df: DataFrame) -> DataFrame:
         out = df
         for c, o in zip(self.cols, self.out_cols):
             enc = (self.table.filter(F.col("column") == c)
                    .select(F.col("value").alias(f"_te_v_{c}"), F.col("enc").alias(f"_te_{c}")))
-            out = out.join(F.broadcast(enc), on=out[c] == F.col(f"_te_v_{c}"), how="left") \
+            out = join_lookup(out, enc, out[c] == F.col(f"_te_v_{c}"), "left", self.sizes.get(c)) \
                 .withColumn(o, F.coalesce(F.col(f"_te_{c}"), F.lit(self.prior))) \
                 .drop(f"_te_v_{c}", f"_te_{c}")
         return out
@@ -346,7 +348,8 @@ class TargetEncoder:
     """Smoothed level mean: lambda m + (1 - lambda) g, lambda = 1/(1+exp(-(n-20)/10)),
     g the global mean of the fitting rows; nulls and unseen levels get g.
 
-    The per-level table is materialised at fit (checked to be small enough to broadcast).
+    The per-level table is materialised at fit with its level count per column; a
+    column's levels are broadcast at transform only when that count is small.
     """
 
     def __init__(self, cols: Sequence[str], target: str, out_cols: Sequence[str] | None = None,
@@ -367,9 +370,8 @@ class TargetEncoder:
         lam = smoothing_weight(F.col("n"), self.min_samples, self.smoothing)
         table = cut_lineage(stats.select("column", "value",
                                          (lam * F.col("m") + (F.lit(1.0) - lam) * F.lit(prior)).alias("enc")))
-        if table.count() > BROADCAST_ROWS:
-            raise ValueError("target-encoding table too large to broadcast")
-        return TargetEncoderModel(table, self.cols, self.out_cols, prior)
+        sizes = {r["column"]: r["n"] for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+        return TargetEncoderModel(table, self.cols, self.out_cols, prior, sizes)
 
 
 def target_encode_out_of_fold(df: DataFrame, col: str, target: str, fold_col: str,

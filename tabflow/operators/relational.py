@@ -36,6 +36,22 @@ def agg_join(parent: DataFrame, child: DataFrame, key: str | Sequence[str],
     return parent.join(rolled, on=keys, how="left")
 
 
+BROADCAST_ROWS = 1_000_000
+
+
+def join_lookup(big: DataFrame, small: DataFrame, on, how: str = "left",
+                small_rows: int | None = None, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Join a lookup table, broadcasting it only when its row count is known to be small.
+
+    ``small_rows`` may pass a count already taken (for example of a checkpointed table);
+    otherwise the lookup side is counted here. Beyond the bound both sides shuffle on the
+    key and adaptive execution handles skew, so the result is the same either way.
+    """
+    n = small.count() if small_rows is None else small_rows
+    right = F.broadcast(small) if n <= max_broadcast_rows else small
+    return big.join(right, on=on, how=how)
+
+
 def semi_join(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     """Child rows whose key exists in the parent, each once per occurrence."""
     return child.join(parent.select(key), on=key, how="left_semi")

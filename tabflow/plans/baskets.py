@@ -62,17 +62,15 @@ def assign_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- fuzzy matching
 
 def fuzzy_match(raw: DataFrame, raw_col: str, names: DataFrame, id_col: str, name_col: str,
-                n: int = 3, max_names: int = 1_000_000) -> DataFrame:
+                n: int = 3) -> DataFrame:
     """Best name per distinct raw text by Jaccard index of character n-gram sets of the
     normalised texts; ties go to the smallest id.
 
     Candidates are only (raw, name) pairs sharing a gram, found by an equi-join on the
     gram, so work grows with shared grams rather than with all pairs. Raw texts sharing
-    no gram with any name score 0 and get the smallest id.
+    no gram with any name score 0 and get the smallest id. The exploded name grams are
+    broadcast only when their row count is small; otherwise both sides shuffle on the gram.
     """
-    n_names = names.count()
-    if n_names > max_names:
-        raise ValueError("name table too large")
     values = raw.select(raw_col).filter(F.col(raw_col).isNotNull()).distinct()
     rg = (values.withColumn("_g", F.array_distinct(char_grams(normalise_spaces(raw_col), n)))
           .withColumn("_rn", F.size("_g")))
@@ -80,7 +78,7 @@ def fuzzy_match(raw: DataFrame, raw_col: str, names: DataFrame, id_col: str, nam
           .withColumn("_nn", F.size("_g")))
     r_long = rg.select(raw_col, "_rn", F.explode("_g").alias("gram"))
     n_long = ng.select(id_col, "_nn", F.explode("_g").alias("gram"))
-    shared = (r_long.join(F.broadcast(n_long), "gram")
+    shared = (relational.join_lookup(r_long, n_long, "gram", "inner")
               .groupBy(raw_col, id_col, "_rn", "_nn").agg(F.count(F.lit(1)).alias("_i")))
     scored = shared.withColumn("score", F.col("_i") / (F.col("_rn") + F.col("_nn") - F.col("_i")))
     best = scored.groupBy(raw_col).agg(
