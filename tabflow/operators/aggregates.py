@@ -13,14 +13,8 @@ def value_distribution(df: DataFrame, col: str, count_col: str = "n",
                        share_col: str = "share") -> DataFrame:
     """Rows per distinct value with its share of all rows, ordered by value."""
     counts = df.groupBy(col).agg(F.count(F.lit(1)).alias(count_col))
-    total = F.sum(count_col).over(_whole())
-    return counts.withColumn(share_col, F.col(count_col) / total).orderBy(col)
-
-
-def _whole():
-    from pyspark.sql import Window
-    # A window over the distinct values only (a small table), never over data rows.
-    return Window.partitionBy()
+    total = df.count()
+    return counts.withColumn(share_col, F.col(count_col) / F.lit(float(total))).orderBy(col)
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import columns, encoders, linear, metrics, ranking, splits
 from tabflow.operators.relational import AggJoiner
-from tabflow.operators.text_features import minhash_signature
+from tabflow.operators.text_features import minhash_signature, minhash_table
 from tabflow.plans.baskets import fuzzy_match
 from tabflow.sources import csv as csv_io
 from tabflow.functions.hashing import row_hash
@@ -196,6 +196,19 @@ def test_minhash_share_tracks_jaccard(spark):
     assert np.mean(errors) <= 0.1
 
 
+def test_minhash_table_matches_column_form(spark):
+    texts = [(1, "The quick brown fox"), (2, ""), (3, None), (4, "ab"), (5, "ABAB abab"),
+             (5, "ABAB abab"), (6, "zzzzzz")]
+    df = spark.createDataFrame(texts, "i long, t string")
+    by_column = sorted((r["i"], r["s"]) for r in
+                       df.select("i", minhash_signature("t", 30).alias("s")).collect())
+    by_table = sorted((r["i"], r["s"]) for r in minhash_table(df, ["i"], "t", "s", 30).collect())
+    assert by_table == by_column
+    assert len(by_table) == len(texts)
+    assert all(v is None for v in dict(by_table)[2]) and all(v is None for v in dict(by_table)[3])
+    assert all(v is not None for v in dict(by_table)[4])
+
+
 def test_fuzzy_match_ignores_case_and_spacing(spark):
     names = spark.createDataFrame([(1, "home appliances"), (2, "computers"), (3, "toys and games")],
                                   "category_id long, category_name string")
