@@ -167,6 +167,23 @@ class OneVsRestBoosting:
         return OneVsRestBoostingModel(models, self.n_classes)
 
 
+def fit_persisted(estimator, df: DataFrame):
+    """Fit ``estimator`` on ``df`` held in executor memory (spilling to disk) for the fit.
+
+    Iterative fits (trees level by level, boosting rounds, quasi-Newton steps) pass over
+    their input many times; persisted, each pass reads stored rows instead of re-running
+    the plan that built the features. The blocks are released once the fit returns; a
+    lost block is rebuilt from its lineage, which starts at the checkpointed split.
+    """
+    from pyspark import StorageLevel
+
+    data = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
+
+
 def fit_many(tasks: Sequence, fn, threads: int = FIT_THREADS) -> list:
     """Run independent fits concurrently; each is a distributed job of its own."""
     with ThreadPoolExecutor(threads) as pool:

@@ -136,7 +136,7 @@ def fare_model_parity(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
 def _ride_model_job(name: str, spark: SparkSession, data_dir: str, estimator, seed: int) -> JobResult:
     train, test = _ride_split(spark, data_dir, seed, clean_only=True)
     tr = models.assemble(train, RIDE_MODEL_FEATURES).withColumn("label", F.col("fare_amount"))
-    model = estimator.fit(tr)
+    model = models.fit_persisted(estimator, tr)
     scored = model.transform(models.assemble(test, RIDE_MODEL_FEATURES)) \
         .withColumnRenamed("prediction", "fare_pred")
     return _finish(name, scored, ["trip_id", "fare_pred"], "r2", _r2("fare_amount", "fare_pred"))
@@ -216,7 +216,7 @@ def _prepare(ct, cols, df: DataFrame, label: str | None) -> DataFrame:
 def run_survival_classifier_job(spark, data_dir, seed: int = SEED) -> JobResult:
     train, test = _passenger_split(spark, data_dir, seed)
     ct, cols = _survival_features(train)
-    model = models.forest_classifier(300, 8, seed).fit(_prepare(ct, cols, train, "Survived"))
+    model = models.fit_persisted(models.forest_classifier(300, 8, seed), _prepare(ct, cols, train, "Survived"))
     scored = model.transform(_prepare(ct, cols, test, "Survived")) \
         .withColumn("p_survived", models.positive_probability())
     return _finish("survival_classifier_job", scored, ["PassengerId", "p_survived"], "auc",
@@ -316,7 +316,8 @@ def run_basket_fraud_job(spark, data_dir, seed: int = SEED) -> JobResult:
     te = B.basket_rollup(test["baskets"], test["basket_products"])
     flags = models.MissingFlagger(BASKET_MODEL_FEATURES).fit(tr)
     feats = flags.output_columns()
-    model = models.boosted_classifier(50, 4, 0.1, seed).fit(
+    model = models.fit_persisted(
+        models.boosted_classifier(50, 4, 0.1, seed),
         models.assemble(flags.transform(tr), feats).withColumn("label", F.col("fraud_flag").cast("double")))
     scored = model.transform(models.assemble(flags.transform(te), feats)) \
         .withColumn("p_fraud", models.positive_probability())
@@ -405,7 +406,8 @@ def _coded(train: DataFrame, test: DataFrame):
 def _boost_defaults(name: str, tr: DataFrame, te: DataFrame, feats: list[str], seed: int) -> JobResult:
     flags = models.MissingFlagger(feats).fit(tr)
     cols = flags.output_columns()
-    model = models.boosted_classifier(50, 4, 0.1, seed).fit(
+    model = models.fit_persisted(
+        models.boosted_classifier(50, 4, 0.1, seed),
         models.assemble(flags.transform(tr), cols).withColumn("label", F.col("TARGET").cast("double")))
     scored = model.transform(models.assemble(flags.transform(te), cols)) \
         .withColumn("p_default", models.positive_probability())
@@ -555,7 +557,7 @@ def run_claim_log_price_job(spark, data_dir, seed: int = SEED) -> JobResult:
 
     tr = cut_lineage(prep(train_enc).withColumn("label", F.col("y")).select("features", "label"))
     booster = models.boosted_regressor(100, 2, 0.05, 0.8, 1.0, seed).setMinInstancesPerNode(20)
-    model = booster.fit(tr)
+    model = models.fit_persisted(booster, tr)
     scored = model.transform(prep(tenc.transform(test))) \
         .withColumn("loss_pred", floor_at(F.expm1(F.col("prediction")), 0.0)) \
         .withColumn("_log_pred", F.log1p("loss_pred"))
