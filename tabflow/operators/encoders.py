@@ -377,38 +377,60 @@ class TargetEncoder:
 def target_encode_out_of_fold(df: DataFrame, col: str, target: str, fold_col: str,
                               out_col: str, min_samples: float = 20.0,
                               smoothing: float = 10.0) -> DataFrame:
-    """Per row in fold f, encode with statistics of the other folds only.
+    """Per row in fold f, encode ``col`` with statistics of the other folds only."""
+    return target_encode_out_of_fold_many(df, [col], target, fold_col, [out_col], min_samples, smoothing)
 
-    Sums per (level, fold) and per fold are totalled once; the other-fold statistics
-    are total minus own fold, so a row's own target never reaches its encoding.
+
+def target_encode_out_of_fold_many(df: DataFrame, cols: Sequence[str], target: str, fold_col: str,
+                                   out_cols: Sequence[str] | None = None, min_samples: float = 20.0,
+                                   smoothing: float = 10.0) -> DataFrame:
+    """Per row in fold f, encode each column with statistics of the other folds only.
+
+    One aggregation over the (column, value, fold) cells of all columns gives sums per
+    level and fold; the other-fold statistics are the level total minus its own fold, so
+    a row's own target never reaches its encoding. The resulting table (levels times
+    folds) is materialised once and joined back per column, broadcast when small, so
+    the plan grows linearly with the number of columns. Nulls and levels seen only in
+    a row's own fold get the other folds' mean.
     """
+    from tabflow.session import cut_lineage
+
+    cols = list(cols)
+    out_cols = list(out_cols or [f"{c}_oof" for c in cols])
     y = F.col(target).cast("double")
-    per_fold = df.groupBy(fold_col).agg(F.count(y).alias("_fn"), F.sum(y).alias("_fs"))
-    tot_n, tot_s = F.sum("_fn").over(_all()), F.sum("_fs").over(_all())
-    prior = per_fold.select(fold_col, ((tot_s - F.col("_fs")) / (tot_n - F.col("_fn"))).alias("_g"))
-    lvl = (df.filter(F.col(col).isNotNull() & y.isNotNull())
-           .groupBy(col, fold_col).agg(F.count(F.lit(1)).alias("_ln"), F.sum(y).alias("_ls")))
-    lvl_tot = lvl.groupBy(col).agg(F.sum("_ln").alias("_tn"), F.sum("_ls").alias("_ts"))
-    fold_values = [r[0] for r in per_fold.select(fold_col).collect()]
+    per_fold = df.groupBy(fold_col).agg(F.count(y).alias("_fn"), F.sum(y).alias("_fs")).collect()
+    tot_n = sum(r["_fn"] for r in per_fold)
+    tot_s = sum(r["_fs"] or 0.0 for r in per_fold)
     fold_type = df.schema[fold_col].dataType
-    every_fold = F.explode(F.array(*[F.lit(v).cast(fold_type) for v in fold_values]))
+    prior_rows = [(r[fold_col], (tot_s - (r["_fs"] or 0.0)) / (tot_n - r["_fn"]) if tot_n > r["_fn"] else None)
+                  for r in per_fold]
+    prior = df.sparkSession.createDataFrame(
+        prior_rows, T.StructType([T.StructField(fold_col, fold_type), T.StructField("_g", T.DoubleType())]))
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in cols])
+    lvl = (df.filter(y.isNotNull())
+           .select(F.explode(cells).alias("_c"), F.col(fold_col), y.alias("_y"))
+           .select("_c.*", fold_col, "_y").filter(F.col("value").isNotNull())
+           .groupBy("column", "value", fold_col).agg(F.count(F.lit(1)).alias("_ln"), F.sum("_y").alias("_ls")))
+    lvl_tot = lvl.groupBy("column", "value").agg(F.sum("_ln").alias("_tn"), F.sum("_ls").alias("_ts"))
+    every_fold = F.explode(F.array(*[F.lit(r[fold_col]).cast(fold_type) for r in per_fold]))
     other = (lvl_tot.withColumn(fold_col, every_fold)
-             .join(lvl, on=[col, fold_col], how="left")
-             .select(col, fold_col,
+             .join(lvl, on=["column", "value", fold_col], how="left")
+             .join(F.broadcast(prior), on=fold_col, how="inner")
+             .select("column", "value", fold_col, "_g",
                      (F.col("_tn") - F.coalesce(F.col("_ln"), F.lit(0))).alias("_on"),
                      (F.col("_ts") - F.coalesce(F.col("_ls"), F.lit(0.0))).alias("_os")))
     lam = smoothing_weight(F.col("_on"), min_samples, smoothing)
-    out = (df.join(F.broadcast(prior), on=fold_col, how="left")
-           .join(other, on=[col, fold_col], how="left"))
     enc = F.when(F.col("_on") > 0, lam * (F.col("_os") / F.col("_on")) + (F.lit(1.0) - lam) * F.col("_g")) \
         .otherwise(F.col("_g"))
-    return out.withColumn(out_col, enc).drop("_g", "_on", "_os")
-
-
-def _all():
-    from pyspark.sql import Window
-    # Window over the per-fold table (k rows), never over data rows.
-    return Window.partitionBy()
+    table = cut_lineage(other.select("column", "value", F.col(fold_col).alias("_f"), enc.alias("_e")))
+    sizes = {r["column"]: r["n"] for r in table.groupBy("column").agg(F.count(F.lit(1)).alias("n")).collect()}
+    out = df.join(F.broadcast(prior), on=fold_col, how="left")
+    for c, o in zip(cols, out_cols):
+        t = table.filter(F.col("column") == c).select(F.col("value").alias("_v"), "_f", "_e")
+        cond = (F.col(c).cast("string") == F.col("_v")) & (F.col(fold_col) == F.col("_f"))
+        out = join_lookup(out, t, cond, "left", sizes.get(c, 0)) \
+            .withColumn(o, F.coalesce(F.col("_e"), F.col("_g"))).drop("_v", "_f", "_e")
+    return out.drop("_g")
 
 
 def is_nan_safe_double(c: str) -> Column:

@@ -541,9 +541,8 @@ def run_claim_log_price_job(spark, data_dir, seed: int = SEED) -> JobResult:
     med = encoders.MedianImputer(CL.CONTS).fit(train)
     te_cols = [f"{c}_te" for c in TARGET_CATS]
     tenc = encoders.TargetEncoder(TARGET_CATS, "y", te_cols).fit(train)
-    train_enc = splits.assign_folds(train, "id", 5, seed + 1)
-    for c, o in zip(TARGET_CATS, te_cols):
-        train_enc = encoders.target_encode_out_of_fold(train_enc, c, "y", "fold", o)
+    folded = cut_lineage(splits.assign_folds(train, "id", 5, seed + 1))
+    train_enc = encoders.target_encode_out_of_fold_many(folded, TARGET_CATS, "y", "fold", te_cols)
     idx = [f"_i_{c}" for c in ONE_HOT_CATS]
     onehot = Pipeline(stages=[
         StringIndexer(inputCols=ONE_HOT_CATS, outputCols=idx, stringOrderType="alphabetAsc",
