@@ -37,9 +37,11 @@ def trip_distance_km() -> Column:
 
 def in_box(lon: str, lat: str, box: dict = CITY_BOX) -> Column:
     """Both coordinates inside the box, bounds inclusive; null coordinates fail."""
-    inside = (F.col(lon).between(box["lon_min"], box["lon_max"])
-              & F.col(lat).between(box["lat_min"], box["lat_max"]))
-    return F.coalesce(inside, F.lit(False))
+    # Null tests first make the result never null and keep each comparison a plain
+    # predicate that reaches the Parquet scan.
+    return (F.col(lon).isNotNull() & F.col(lat).isNotNull()
+            & F.col(lon).between(box["lon_min"], box["lon_max"])
+            & F.col(lat).between(box["lat_min"], box["lat_max"]))
 
 
 def valid_ride(columns: list[str], box: dict = CITY_BOX, fare_col: str = "fare_amount") -> Column:
@@ -47,5 +49,5 @@ def valid_ride(columns: list[str], box: dict = CITY_BOX, fare_col: str = "fare_a
     frame has no fare column. Nulls fail."""
     cond = in_box(*PICKUP, box) & in_box(*DROPOFF, box)
     if fare_col in columns:
-        cond = F.coalesce(F.col(fare_col) >= 0, F.lit(False)) & cond
+        cond = F.col(fare_col).isNotNull() & (F.col(fare_col) >= 0) & cond
     return cond
