@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.operators import columns, encoders, linear, metrics, ranking, splits
+from tabflow.operators import columns, encoders, linear, metrics, ranking, relational, splits
 from tabflow.operators.relational import AggJoiner
 from tabflow.operators.text_features import minhash_signature, minhash_table
 from tabflow.plans.baskets import fuzzy_match
@@ -272,3 +272,15 @@ def test_column_profile_all_null_column(spark):
     rows = {r["column"]: r for r in column_profile(df).collect()}
     assert rows["x"]["n_missing"] == 2 and rows["x"]["mean"] is None
     assert rows["s"]["min_len"] is None
+
+
+def test_join_lookup_same_rows_broadcast_or_shuffled(spark):
+    big = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "a"), (4, "a")], "id long, k string")
+    small = spark.createDataFrame([("a", 1.0), ("c", 3.0)], "k string, v double")
+    broadcast = sorted(relational.join_lookup(big, small, "k", "left").collect())
+    shuffled = sorted(relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0).collect())
+    assert broadcast == shuffled
+    assert len(shuffled) == 5
+    plan = relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0)._jdf.queryExecution() \
+        .optimizedPlan().toString()
+    assert "broadcast" not in plan.lower()
