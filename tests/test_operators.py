@@ -277,8 +277,11 @@ def test_column_profile_all_null_column(spark):
 def test_join_lookup_same_rows_broadcast_or_shuffled(spark):
     big = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "a"), (4, "a")], "id long, k string")
     small = spark.createDataFrame([("a", 1.0), ("c", 3.0)], "k string, v double")
-    broadcast = sorted(relational.join_lookup(big, small, "k", "left").collect())
-    shuffled = sorted(relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0).collect())
+    def rows(df):
+        return sorted((r["id"], r["k"], r["v"]) for r in df.collect())
+
+    broadcast = rows(relational.join_lookup(big, small, "k", "left"))
+    shuffled = rows(relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0))
     assert broadcast == shuffled
     assert len(shuffled) == 5
     plan = relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0)._jdf.queryExecution() \
