@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.text import char_grams, normalise_spaces
@@ -64,25 +64,58 @@ def assign_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def fuzzy_match(raw: DataFrame, raw_col: str, names: DataFrame, id_col: str, name_col: str,
                 n: int = 3) -> DataFrame:
     """Best name per distinct raw text by Jaccard index of character n-gram sets of the
-    normalised texts; ties go to the smallest id.
+    normalised texts; ties go to the smallest id. Raw texts sharing no gram with any
+    name score 0 and get the smallest id.
 
-    Candidates are only (raw, name) pairs sharing a gram, found by an equi-join on the
-    gram, so work grows with shared grams rather than with all pairs. Raw texts sharing
-    no gram with any name score 0 and get the smallest id. The exploded name grams are
-    broadcast only when their row count is small; otherwise both sides shuffle on the gram.
+    Exact, without pairing every raw text with every name that shares a common gram
+    (a prefix filter). Grams are ordered rarest first by how many names hold them.
+
+    1. Each raw text is scored against the names holding its rarest gram, which gives
+       a lower bound ``t`` on its best score.
+    2. A name scoring at least ``t`` shares at least ``k = ceil(t * a)`` of the text's
+       ``a`` grams. Of the ``m`` grams that any name holds, it must then hold one of the
+       first ``m - k + 1`` in that order, so only those grams are joined to names. Every
+       candidate is scored exactly and the best one wins.
+
+    Common grams fall at the end of the order and drop out unless a text's best score
+    is low. Lookup sides are broadcast only below a row-count bound.
     """
     values = raw.select(raw_col).filter(F.col(raw_col).isNotNull()).distinct()
     rg = (values.withColumn("_g", F.array_distinct(char_grams(normalise_spaces(raw_col), n)))
           .withColumn("_rn", F.size("_g")))
     ng = (names.select(id_col, F.array_distinct(char_grams(normalise_spaces(name_col), n)).alias("_g"))
           .withColumn("_nn", F.size("_g")))
-    r_long = rg.select(raw_col, "_rn", F.explode("_g").alias("gram"))
     n_long = ng.select(id_col, "_nn", F.explode("_g").alias("gram"))
-    shared = (relational.join_lookup(r_long, n_long, "gram", "inner")
-              .groupBy(raw_col, id_col, "_rn", "_nn").agg(F.count(F.lit(1)).alias("_i")))
-    scored = shared.withColumn("score", F.col("_i") / (F.col("_rn") + F.col("_nn") - F.col("_i")))
-    best = scored.groupBy(raw_col).agg(
-        F.max(F.struct(F.col("score"), (-F.col(id_col)).alias("_neg"))).alias("_b"))
+    gram_df = n_long.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+    # Raw grams held by some name, numbered rarest first within each raw text.
+    r_long = relational.join_lookup(rg.select(raw_col, "_rn", F.explode("_g").alias("gram")),
+                                    gram_df, "gram", "inner")
+    order = Window.partitionBy(raw_col).orderBy("_df", "gram")
+    r_ranked = (r_long.withColumn("_pos", F.row_number().over(order))
+                .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(raw_col))))
+
+    def scored(candidates: DataFrame) -> DataFrame:
+        """Exact Jaccard of distinct (raw, id) candidate pairs."""
+        pairs = candidates.select(raw_col, id_col).distinct()
+        shared = (pairs.join(r_long.select(raw_col, "_rn", "gram"), raw_col)
+                  .join(n_long, [id_col, "gram"])
+                  .groupBy(raw_col, id_col, "_rn", "_nn").agg(F.count(F.lit(1)).alias("_i")))
+        return shared.select(raw_col, id_col,
+                             (F.col("_i") / (F.col("_rn") + F.col("_nn") - F.col("_i"))).alias("score"))
+
+    def best_of(sc: DataFrame) -> DataFrame:
+        return sc.groupBy(raw_col).agg(
+            F.max(F.struct(F.col("score"), (-F.col(id_col)).alias("_neg"))).alias("_b"))
+
+    rarest = r_ranked.filter(F.col("_pos") == 1).select(raw_col, "gram")
+    first = best_of(scored(relational.join_lookup(rarest, n_long.select(id_col, "gram"), "gram", "inner")))
+    bound = first.select(raw_col, F.col("_b.score").alias("_t"))
+    # k = max(1, ceil(t * a)); the small slack keeps the prefix long enough under rounding.
+    k = F.greatest(F.lit(1), F.ceil(F.col("_t") * F.col("_rn") - F.lit(1e-9)))
+    prefix = (r_ranked.join(bound, raw_col)
+              .filter(F.col("_pos") <= F.col("_m") - k + F.lit(1))
+              .select(raw_col, "gram"))
+    best = best_of(scored(relational.join_lookup(prefix, n_long.select(id_col, "gram"), "gram", "inner")))
     min_id = names.agg(F.min(id_col)).first()[0]
     out = values.join(best, raw_col, "left")
     return out.select(

@@ -287,3 +287,40 @@ def test_join_lookup_same_rows_broadcast_or_shuffled(spark):
     plan = relational.join_lookup(big, small, "k", "left", max_broadcast_rows=0)._jdf.queryExecution() \
         .optimizedPlan().toString()
     assert "broadcast" not in plan.lower()
+
+
+def test_fuzzy_match_equals_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "aab cde"
+    name_rows = [(i, "".join(rng.choice(alphabet) for _ in range(rng.randint(2, 12)))) for i in range(1, 41)]
+    name_rows += [(41, name_rows[0][1]), (42, "zzzz")]
+    raw_rows = [("".join(rng.choice(alphabet) for _ in range(rng.randint(1, 14))),) for _ in range(60)]
+    raw_rows += [("qqqq",), (None,), ("  AAB  cd ",), (name_rows[0][1],)]
+    names = spark.createDataFrame(name_rows, "category_id long, category_name string")
+    raw = spark.createDataFrame(raw_rows, "product_category string")
+
+    def grams(t):
+        t = " ".join(t.lower().split())
+        if not t:
+            return set()
+        return {t} if len(t) < 3 else {t[i:i + 3] for i in range(len(t) - 2)}
+
+    expected = {}
+    for (text,) in raw_rows:
+        if text is None:
+            continue
+        g = grams(text)
+        best = (0.0, -min(i for i, _ in name_rows))
+        for i, name in name_rows:
+            h = grams(name)
+            inter = len(g & h)
+            if inter:
+                best = max(best, (inter / len(g | h), -i))
+        expected[text] = (-best[1], best[0])
+    got = {r["raw_category"]: (r["category_id"], r["score"])
+           for r in fuzzy_match(raw, "product_category", names, "category_id", "category_name").collect()}
+    assert set(got) == set(expected)
+    for text, (cid, score) in expected.items():
+        assert got[text][0] == cid and math.isclose(got[text][1], score, abs_tol=1e-12), text
