@@ -46,17 +46,19 @@ def drop_words(tokens, stop_words: list[str] | None) -> Column:
 
 
 def word_pairs(tokens) -> Column:
-    """Adjacent token pairs joined by one space."""
+    """Adjacent token pairs joined by one space; empty for fewer than two tokens.
+
+    The tokens are zipped with themselves shifted by one, so the token expression is
+    evaluated a fixed number of times per row, never once per pair."""
     t = _c(tokens)
-    return F.transform(F.sequence(F.lit(1), F.greatest(F.size(t) - 1, F.lit(1))),
-                       lambda i: F.concat_ws(" ", F.element_at(t, i), F.element_at(t, i + 1)))
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    return F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def unigrams_and_pairs(tokens) -> Column:
     """Every token and every adjacent pair."""
     t = _c(tokens)
-    pairs = F.when(F.size(t) >= 2, word_pairs(t)).otherwise(F.array().cast("array<string>"))
-    return F.concat(t, pairs)
+    return F.concat(t, word_pairs(t))
 
 
 def char_grams(x, n: int = 3) -> Column:
