@@ -63,10 +63,14 @@ def unigrams_and_pairs(tokens) -> Column:
 
 def char_grams(x, n: int = 3) -> Column:
     """Distinct-or-not character n-grams of the text as given; a non-empty text shorter
-    than n is its own single gram; empty or null text gives an empty array."""
+    than n is its own single gram; empty or null text gives an empty array.
+
+    One regular-expression pass: at each character a lookahead captures the next n
+    characters, and the match consumes one whole code point, so every start position
+    (never half of a surrogate pair) gives one gram."""
     s = _c(x)
     length = F.length(s)
-    grams = F.transform(F.sequence(F.lit(1), length - n + 1), lambda i: F.substring(s, i, n))
+    grams = F.regexp_extract_all(s, F.lit(f"(?s)(?=(.{{{n}}}))."), 1)
     return (F.when(s.isNull() | (length == 0), F.array().cast("array<string>"))
             .when(length < n, F.array(s))
             .otherwise(grams))

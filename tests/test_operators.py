@@ -324,3 +324,19 @@ def test_fuzzy_match_equals_brute_force(spark):
     assert set(got) == set(expected)
     for text, (cid, score) in expected.items():
         assert got[text][0] == cid and math.isclose(got[text][1], score, abs_tol=1e-12), text
+
+
+def test_char_grams_match_python_slicing(spark):
+    from tabflow.functions.text import char_grams
+
+    texts = ["", None, "ab", "abc", "a\nbc\nd", "héllo wörld", "x\U0001F600yz", "aaaa"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i long, t string")
+    got = {r["i"]: r["g"] for r in df.select("i", char_grams("t", 3).alias("g")).collect()}
+    for i, t in enumerate(texts):
+        if not t:
+            want = []
+        elif len(t) < 3:
+            want = [t]
+        else:
+            want = [t[j:j + 3] for j in range(len(t) - 2)]
+        assert got[i] == want, t
