@@ -87,9 +87,11 @@ def fuzzy_match(raw: DataFrame, raw_col: str, names: DataFrame, id_col: str, nam
           .withColumn("_nn", F.size("_g")))
     n_long = ng.select(id_col, "_nn", F.explode("_g").alias("gram"))
     gram_df = n_long.groupBy("gram").agg(F.count(F.lit(1)).alias("_df"))
+    # One count bounds every lookup side: none has more rows than the name grams.
+    n_grams = n_long.count()
     # Raw grams held by some name, numbered rarest first within each raw text.
     r_long = relational.join_lookup(rg.select(raw_col, "_rn", F.explode("_g").alias("gram")),
-                                    gram_df, "gram", "inner")
+                                    gram_df, "gram", "inner", n_grams)
     order = Window.partitionBy(raw_col).orderBy("_df", "gram")
     r_ranked = (r_long.withColumn("_pos", F.row_number().over(order))
                 .withColumn("_m", F.count(F.lit(1)).over(Window.partitionBy(raw_col))))
@@ -108,14 +110,16 @@ def fuzzy_match(raw: DataFrame, raw_col: str, names: DataFrame, id_col: str, nam
             F.max(F.struct(F.col("score"), (-F.col(id_col)).alias("_neg"))).alias("_b"))
 
     rarest = r_ranked.filter(F.col("_pos") == 1).select(raw_col, "gram")
-    first = best_of(scored(relational.join_lookup(rarest, n_long.select(id_col, "gram"), "gram", "inner")))
+    first = best_of(scored(relational.join_lookup(rarest, n_long.select(id_col, "gram"), "gram", "inner",
+                                                  n_grams)))
     bound = first.select(raw_col, F.col("_b.score").alias("_t"))
     # k = max(1, ceil(t * a)); the small slack keeps the prefix long enough under rounding.
     k = F.greatest(F.lit(1), F.ceil(F.col("_t") * F.col("_rn") - F.lit(1e-9)))
     prefix = (r_ranked.join(bound, raw_col)
               .filter(F.col("_pos") <= F.col("_m") - k + F.lit(1))
               .select(raw_col, "gram"))
-    best = best_of(scored(relational.join_lookup(prefix, n_long.select(id_col, "gram"), "gram", "inner")))
+    best = best_of(scored(relational.join_lookup(prefix, n_long.select(id_col, "gram"), "gram", "inner",
+                                                 n_grams)))
     min_id = names.agg(F.min(id_col)).first()[0]
     out = values.join(best, raw_col, "left")
     return out.select(
