@@ -1,6 +1,7 @@
 """Route every column of a table to an encoder by type and level count.
 
-One profiling pass counts approximate distinct values of every text column; a second
+One profiling pass counts approximate distinct values of every text column (one
+sketch per column, grouped by column over the table's text cells); a second
 collects the levels of the few-level columns only. Numbers get median imputation,
 text with at most ``max_onehot`` levels gets one 0/1 column per sorted level, and text
 with more levels gets a fixed-length MinHash signature of its character 3-grams, so the
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 
 from tabflow.functions import time as tfn
 from tabflow.operators.encoders import MedianImputer, _long_form
-from tabflow.operators.text_features import minhash_signature
+from tabflow.operators.text_features import distinct_grams, minhash_of_grams
 
 
 class TableVectorizer:
@@ -32,8 +33,11 @@ class TableVectorizer:
         self.numeric = [f.name for f in fields if isinstance(f.dataType, T.NumericType)]
         self.times = [f.name for f in fields if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType))]
         text = [f.name for f in fields if isinstance(f.dataType, T.StringType)]
-        approx = df.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in text]).first() if text else {}
-        candidates = [c for c in text if approx[c] <= 2 * self.max_onehot]
+        # One sketch per column as a grouped aggregate over (column, value) cells: a
+        # single aggregation buffer per group, however many text columns there are.
+        approx = {r["column"]: r["n"] for r in _long_form(df, text, "string").groupBy("column")
+                  .agg(F.approx_count_distinct("value", 0.01).alias("n")).collect()} if text else {}
+        candidates = [c for c in text if approx.get(c, 0) <= 2 * self.max_onehot]
         levels: dict[str, list[str]] = {c: [] for c in candidates}
         if candidates:
             for r in _long_form(df, candidates, "string").distinct().collect():
@@ -53,8 +57,13 @@ class TableVectorizer:
             parts = tfn.date_parts(F.col(c))
             cols += [parts[p].alias(f"{c}_{p}") for p in ("year", "month", "day", "hour", "weekday")]
             cols.append(tfn.epoch_seconds(F.col(c)).alias(f"{c}_epoch"))
-        sig = {c: minhash_signature(F.coalesce(F.col(c), F.lit("")), self.n_components) for c in self.minhash}
-        staged = out.select(*cols, *[s.alias(f"_mh_{c}") for c, s in sig.items()])
+        # Grams first, in their own columns: every MinHash component then reads one
+        # gram array, and the plan does not repeat the gram expression per component.
+        grams = out.select(*cols, *[distinct_grams(F.coalesce(F.col(c), F.lit(""))).alias(f"_gr_{c}")
+                                    for c in self.minhash])
+        kept = [F.col(f"`{n}`") for n in grams.columns if not n.startswith("_gr_")]
+        staged = grams.select(*kept, *[minhash_of_grams(F.col(f"_gr_{c}"), self.n_components).alias(f"_mh_{c}")
+                                       for c in self.minhash])
         mh = [F.coalesce(F.col(f"_mh_{c}")[j], F.lit(0.0)).alias(f"{c}_mh{j}")
               for c in self.minhash for j in range(self.n_components)]
         return staged.select(*[F.col(f"`{n}`") for n in staged.columns if not n.startswith("_mh_")], *mh)
