@@ -340,3 +340,23 @@ def test_char_grams_match_python_slicing(spark):
         else:
             want = [t[j:j + 3] for j in range(len(t) - 2)]
         assert got[i] == want, t
+
+
+def test_table_vectorizer_routes_columns_and_keeps_rows(spark):
+    from tabflow.operators.vectorize import TableVectorizer
+
+    # Made-up rows: a number with a null, a two-level text with a null, and a text
+    # with more levels than the one-hot bound.
+    rows = [(i, float(i) if i != 3 else None, "a" if i % 2 else ("b" if i != 4 else None), f"level {i}")
+            for i in range(1, 9)]
+    rows.append(rows[0])
+    df = spark.createDataFrame(rows, "id long, x double, small string, wide string")
+    tv = TableVectorizer("id", max_onehot=3, n_components=4).fit(df)
+    assert tv.onehot == {"small": ["a", "b"]} and tv.minhash == ["wide"]
+    out = tv.transform(df)
+    assert out.count() == len(rows)
+    assert out.columns == ["id", "x", "small_a", "small_b", "wide_mh0", "wide_mh1", "wide_mh2", "wide_mh3"]
+    got = {r["id"]: r for r in out.collect()}
+    assert got[3]["x"] == 4.5                      # median of 1, 2, 4..8 and the repeated 1
+    assert (got[4]["small_a"], got[4]["small_b"]) == (0, 0)
+    assert all(0.0 <= got[5][f"wide_mh{j}"] < 1.0 for j in range(4))
