@@ -113,7 +113,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = SPACES,
                  join(ends, np.int64))
 
 
-def count_words(texts: pa.Array | pa.ChunkedArray) -> pa.Array:
+def count_words(texts: pa.Array) -> pa.Array:
     """Words of each text; a null text has none."""
     raw, rows = utf8(texts)
     is_word = np.ones(256, bool)
