@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm.tables import read, text_bytes, with_id_range
-from tabflow.llm.words import Words, span_hashes, split_words, utf8
+from tabflow.llm.words import Words, from_planes, planes, span_hashes, split_words, utf8
 
 WINDOW = 13
-RANGE_BYTES = 16 << 20
-BUCKET_EDGES = 4 << 20
+RANGE_BYTES = 8 << 20
+BUCKET_EDGES = 2 << 20
 #: Bits beyond log2 of the number of edges that keep a chance match of two edges rare.
 SPARE_BITS = 30
 
@@ -37,16 +37,6 @@ CHECKS = "_range int, start long, length long, print long"
 KEPT = "doc_id long, text string, n_words long, n_removed long"
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """Integers byte plane by byte plane, which lets block compression drop the high bytes."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
-
-
-def _unplane(data: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0]
-
-
 def _in_order(docs: pa.Table) -> pa.Table:
     """Documents by id, null ids last; rows with equal ids by text, so every pass agrees."""
     return docs.sort_by([("doc_id", "ascending"), ("text", "ascending")])
@@ -69,7 +59,7 @@ def edge_packer(size: int, shift: int, n_buckets: int):
         edges, first = np.unique(edges, return_index=True)
         places = at[first].astype(np.uint32)
         ends = [*np.searchsorted(edges, cuts), len(edges)]
-        rows = [(b, number, _planes(np.diff(edges[i:j], prepend=np.uint64(0))), _planes(places[i:j]))
+        rows = [(b, number, planes(np.diff(edges[i:j], prepend=np.uint64(0))), planes(places[i:j]))
                 for b, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
         return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in
                          enumerate((pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
@@ -81,8 +71,8 @@ def find_repeats(packed: pa.Table) -> pa.Table:
     """For one bucket: every range's edges that a lower range has, with the lowest's place."""
     packed = packed.sort_by("_range")
     ranges = packed["_range"].to_numpy()
-    lists = [np.cumsum(_unplane(x.as_py(), np.uint64), dtype=np.uint64) for x in packed["edges"]]
-    places = np.concatenate([_unplane(x.as_py(), np.uint32) for x in packed["places"]])
+    lists = [np.cumsum(from_planes(x.as_py(), np.uint64), dtype=np.uint64) for x in packed["edges"]]
+    places = np.concatenate([from_planes(x.as_py(), np.uint32) for x in packed["places"]])
     owner = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     edges = np.concatenate(lists)
     order = np.argsort(edges, kind="stable")
@@ -94,8 +84,8 @@ def find_repeats(packed: pa.Table) -> pa.Table:
     by_range = np.argsort(later, kind="stable")
     later, source = later[by_range], source[by_range]
     ends = np.searchsorted(owner[later], np.arange(len(lists) + 1))
-    rows = [(int(ranges[k]), _planes(places[later[i:j]]),
-             _planes(ranges[owner[source[i:j]]].astype(np.int32)), _planes(places[source[i:j]]))
+    rows = [(int(ranges[k]), planes(places[later[i:j]]),
+             planes(ranges[owner[source[i:j]]].astype(np.int32)), planes(places[source[i:j]]))
             for k, (i, j) in enumerate(zip(ends, ends[1:])) if j > i]
     return pa.table([pa.array([r[k] for r in rows], kind) for k, kind in
                      enumerate((pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
@@ -105,7 +95,7 @@ def find_repeats(packed: pa.Table) -> pa.Table:
 def path_compactor(size: int):
     """Join the repeated edges of one range into paths that do not branch."""
     def compact(repeats: pa.Table) -> pa.Table:
-        read_all = lambda name, kind: np.concatenate([_unplane(x.as_py(), kind) for x in repeats[name]])
+        read_all = lambda name, kind: np.concatenate([from_planes(x.as_py(), kind) for x in repeats[name]])
         at = read_all("places", np.uint32).astype(np.int64)
         order = np.argsort(at)
         at = at[order]

@@ -1,4 +1,4 @@
-"""Reading corpus tables, cutting rows into id ranges, and cutting lineage."""
+"""Reading corpus tables, storing intermediate ones, and cutting rows into id ranges."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.session import cut_lineage
+from tabflow.session import shared_root, unique_suffix
 
 
 def read(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -39,4 +39,12 @@ def with_id_range(docs: DataFrame, n_ranges: int, out: str = "_range",
             .withColumn(out, F.col("_cut").cast("int")).drop("_key", "_cut"))
 
 
-__all__ = ["cut_lineage", "read", "text_bytes", "with_id_range"]
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` to a new table in the cluster's shared folder and read it back.
+
+    Later steps then start from files that outlive any executor, and read only the columns
+    they need.
+    """
+    path = f"{shared_root(df.sparkSession)}/tabflow/llm/{unique_suffix()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

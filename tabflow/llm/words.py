@@ -7,6 +7,7 @@ bytes and cutting characters give the same words.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,3 +126,25 @@ def count_words(texts: pa.Array) -> pa.Array:
     begins[cut] = inside[cut]
     at = np.flatnonzero(begins)
     return pa.array(np.diff(np.searchsorted(at, rows)), pa.int64())
+
+
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+    for batch in batches:
+        _, rows = utf8(batch[text])
+        low = 0
+        while low < batch.num_rows:
+            high = int(np.searchsorted(rows, rows[low] + SLICE_BYTES, "right")) - 1
+            high = min(max(low + 1, high), batch.num_rows)
+            yield batch.slice(low, high - low)
+            low = high
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Integers byte plane by byte plane, which lets block compression drop the high bytes."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind)[:, 0]
