@@ -33,8 +33,8 @@ SHINGLE, PERCENT = 4, 85
 MINIMA = 3
 #: Share of documents from which a shingle counts as common.
 COMMON = 0.005
-BUCKET_KEYS = 2 << 20
-BUCKET_BYTES = 32 << 20
+BUCKET_KEYS = 1 << 20
+BUCKET_BYTES = 16 << 20
 GROUP = 512
 FILTER_BITS = 1 << 26
 
@@ -130,6 +130,26 @@ def shared_keys(packed: pa.Table) -> pa.Table:
     return pa.table({"key": keys[several].view(np.int64), "node_key": nodes[several]})
 
 
+def strangers(percent: int):
+    """Of the sets that share a key, those near enough in size to a set of another component.
+
+    In order of size, a key's sets fall into runs whose neighbours are near enough; each run
+    with several components becomes a group.
+    """
+    def meet(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("key", "ascending"), ("n", "ascending")])
+        keys, sizes, known = (rows[c].to_numpy() for c in ("key", "n", "component"))
+        starts = np.ones(len(keys), bool)
+        starts[1:] = (keys[1:] != keys[:-1]) | (sizes[:-1] * 100 < percent * sizes[1:])
+        heads = np.flatnonzero(starts)
+        run = np.cumsum(starts) - 1
+        mixed = np.minimum.reduceat(known, heads) != np.maximum.reduceat(known, heads)
+        group = mix(keys.view(np.uint64) + mix(sizes[heads])[run]).view(np.int64)
+        keep = pa.array(mixed[run])
+        return pa.table({"key": group, "rep": rows["rep"], "n": sizes}).filter(keep)
+    return meet
+
+
 def tree_join(percent: int):
     """Candidate pairs among the sets of every key of a bucket."""
     def join(rows: pa.Table) -> pa.Table:
@@ -253,10 +273,13 @@ def link_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     bits = max(0, math.ceil(math.log2(total / BUCKET_KEYS)))
     packed = docs.mapInArrow(prefix_packer(size, percent, common_shingles(sketches), bits), KEYS)
     keys = packed.groupBy("bucket").applyInArrow(shared_keys, "key long, node_key long")
-    meets = store(keys.join(placed.select("rep", "node_key", "component"), "node_key"))
-    apart = meets.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x <> y")
-    strangers = meets.join(apart, "key").select("key", "rep").join(placed, "rep")
-    pairs = (strangers.select("key", "rep", "n", "component", "bits", F.pmod(F.xxhash64("key"), F.lit(max(1, 1 << bits))).alias("bucket"))
+    meets = (keys.join(placed.select("rep", "node_key", "component", "n"), "node_key").drop("node_key")
+             .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(1 << bits))))
+    groups = store(meets.groupBy("bucket").applyInArrow(strangers(percent), "key long, rep long, n long"))
+    volume = groups.agg(F.sum("n")).first()[0] or 0
+    pairs = (groups.drop("n").join(placed, "rep")
+             .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(max(1, volume // BUCKET_BYTES))))
+             .select("bucket", "key", "rep", "n", "component", "bits")
              .groupBy("bucket").applyInArrow(tree_join(percent), "a long, b long").distinct())
     late = similar(docs, pairs, sizes, size, percent)
     merged = components(links.union(late))
