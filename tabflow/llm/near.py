@@ -199,30 +199,49 @@ def set_packer(size: int, wanted: np.ndarray):
     return pack
 
 
-def comparer(percent: int):
-    """Compare the leader of every group of a bucket with the group's other sets."""
+def overlap(a: np.ndarray, b: np.ndarray) -> int:
+    """Common elements of two sorted sets."""
+    return int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum()) if len(a) else 0
+
+
+def connect(sets: list[np.ndarray], percent: int, whole: bool) -> Iterator[tuple[int, int]]:
+    """Links of the first set with the others. With ``whole``, also links that connect what
+    the first set does not reach; sets known to be connected are not compared again."""
+    alike = lambda i, j: (both := overlap(sets[i], sets[j])) * 100 >= percent * (len(sets[i]) + len(sets[j]) - both)
+    group = np.arange(len(sets))
+    for i in range(len(sets) if whole else 1):
+        if i and group[i] == group[0]:
+            continue  # what the first set's group may miss is compared from the other side
+        for j in range(len(sets)):
+            if group[i] != group[j] and min(len(sets[i]), len(sets[j])) * 100 >= percent * max(len(sets[i]), len(sets[j])) and alike(i, j):
+                group[group == group[j]] = group[i]
+                yield i, j
+
+
+def comparer(percent: int, whole: bool):
+    """Compare whole sets within every group of a bucket, its leader first."""
     def compare(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("lead", "ascending"), ("part", "ascending")])
         lead, part, ids = (rows[c].to_numpy() for c in ("lead", "part", "doc_id"))
         cuts = [0, *(np.flatnonzero((np.diff(lead) != 0) | (np.diff(part) != 0)) + 1), len(lead)]
+        packed = rows["shingles"].combine_chunks()
         a, b = [], []
         for i, j in zip(cuts, cuts[1:]):
-            sets = [np.frombuffer(rows["shingles"][k].as_py(), np.uint64) for k in range(i, j)]
-            own = next((s for k, s in zip(range(i, j), sets) if ids[k] == lead[i]), None)
-            if own is None or not len(own):
-                continue
-            for k, other in zip(range(i, j), sets):
-                both = int((own[np.minimum(np.searchsorted(own, other), len(own) - 1)] == other).sum())
-                if ids[k] != lead[i] and both * 100 >= percent * (len(own) + len(other) - both):
-                    a.append(lead[i])
-                    b.append(ids[k])
+            order = sorted(range(i, j), key=lambda k: ids[k] != lead[k])
+            sets = [np.frombuffer(packed[k].as_py(), np.uint64) for k in order]
+            for x, y in connect(sets, percent, whole):
+                a.append(ids[order[x]])
+                b.append(ids[order[y]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
     return compare
 
 
-def similar(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, percent: int) -> DataFrame:
+def similar(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, percent: int,
+            whole: bool = False) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole shingle sets are similar enough.
 
+    With ``whole``, the partners of one leader are compared with each other too.
+
     Only sets named in ``pairs`` are shuffled. A leader ``a`` with many partners is sent to
     several groups, so that no group grows with its popularity.
     """
@@ -236,7 +255,7 @@ def similar(docs: DataFrame, pairs: DataFrame, sizes: DataFrame, size: int, perc
     sets = docs.select("doc_id", "text").mapInArrow(set_packer(size, id_filter(routes)), "doc_id long, shingles binary")
     return (sets.join(routes, "doc_id")
             .withColumn("bucket", F.pmod(F.xxhash64("lead", "part"), F.lit(n_buckets)))
-            .groupBy("bucket").applyInArrow(comparer(percent), "a long, b long"))
+            .groupBy("bucket").applyInArrow(comparer(percent, whole), "a long, b long"))
 
 
 def led_pairs(sets: DataFrame, percent: int) -> DataFrame:
@@ -264,7 +283,7 @@ def link_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     sets = store(sketches.drop("common").join(first, "node").where("doc_id = rep")
                  .dropDuplicates(["node"]).select("rep", "n", "node", "node_key", "minima", "bits"))
     sizes = sets.select("rep", "n").dropDuplicates(["rep"])
-    links = store(similar(docs, led_pairs(sets, percent), sizes, size, percent))
+    links = store(similar(docs, led_pairs(sets, percent), sizes, size, percent, whole=True))
 
     known = components(links)
     placed = sets.join(known, F.col("rep") == F.col("id"), "left").select(

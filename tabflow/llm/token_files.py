@@ -12,6 +12,7 @@ import math
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,10 @@ from tabflow.llm.words import pieces, split_words, utf8
 
 RANGE_BYTES = 8 << 20
 #: Words whose ids a worker keeps between batches.
-KNOWN_WORDS = 1 << 19
+KNOWN_WORDS = 3 << 20
 BLOCKS = ("range int, block int, width int, doc_ids array<long>, lengths array<long>, packed binary")
 
-_loaded: dict[int, tuple[Tokenizer, dict[int, np.ndarray]]] = {}
+_loaded: dict[int, WordCodes] = {}
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -44,30 +45,46 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(np.pad(bits, ((0, 0), (0, 32 - width))), axis=1, bitorder="little").view("<u4")[:, 0]
 
 
-def encode(texts: pa.Array, tokenizer: Tokenizer, known: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of the texts, and how many each text has.
+class WordCodes:
+    """Ids of the words met so far, in flat arrays ordered by the words' hashes.
 
-    For tokenizers that drop white space and never join what it separates: each distinct
-    word is encoded once.
+    For tokenizers that drop white space and never join what it separates, so that a text's
+    ids are those of its words one after another.
     """
-    words = split_words(texts)
-    raw, _ = utf8(texts)
-    distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
-    distinct = distinct.tolist()
-    new = [(h, i) for h, i in zip(distinct, first) if h not in known]
-    if len(known) + len(new) > KNOWN_WORDS:
-        known.clear()
-        new = list(zip(distinct, first))
-    spans = [raw[words.starts[i]:words.ends[i]].tobytes().decode() for _, i in new]
-    for (h, _), code in zip(new, tokenizer.encode_batch(spans, add_special_tokens=False)):
-        known[h] = np.array(code.ids, np.uint32)
-    codes = [known[h] for h in distinct]
-    sizes = np.array([len(c) for c in codes], np.int64)
-    flat = np.concatenate([*codes, np.zeros(0, np.uint32)])
-    begins, counts = (np.cumsum(sizes) - sizes)[place], sizes[place]
-    before = np.concatenate([[0], np.cumsum(counts)])
-    at = np.arange(before[-1]) + np.repeat(begins - before[:-1], counts)
-    return flat[at], np.diff(before[words.first])
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
+
+    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        codes = [c.ids for c in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, codes), np.int32, len(codes))
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.starts = np.insert(self.starts, at, np.cumsum(sizes, dtype=np.int64) - sizes + len(self.ids))
+        self.sizes = np.insert(self.sizes, at, sizes)
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))])
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts, and how many each text has."""
+        words = split_words(texts)
+        raw, _ = utf8(texts)
+        distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)
+        if len(self.hashes) + len(distinct) > KNOWN_WORDS:
+            self.clear()
+        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        whole = raw.tobytes()
+        spans = zip(words.starts[first[new]].tolist(), words.ends[first[new]].tolist())
+        self.learn(distinct[new], [whole[i:j].decode() for i, j in spans])
+        entry = np.searchsorted(self.hashes, distinct)[place]
+        counts = self.sizes[entry].astype(np.int64)
+        before = np.concatenate([[0], np.cumsum(counts)])
+        at = np.arange(before[-1]) + np.repeat(self.starts[entry] - before[:-1], counts)
+        return self.ids[at], np.diff(before[words.first])
 
 
 def block_writer(model: str, end_id: int, width: int):
@@ -75,12 +92,12 @@ def block_writer(model: str, end_id: int, width: int):
     def write(docs: pa.Table) -> pa.Table:
         if hash(model) not in _loaded:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            _loaded[hash(model)] = (Tokenizer.from_str(model), {})
+            _loaded[hash(model)] = WordCodes(Tokenizer.from_str(model))
         number = docs["_range"][0].as_py()
         docs = docs.select(["doc_id", "text"]).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         rows = []
         for piece in pieces(docs.combine_chunks().to_batches()):
-            ids, counts = encode(piece["text"], *_loaded[hash(model)])
+            ids, counts = _loaded[hash(model)].encode(piece["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id)
             rows.append((number, len(rows), width, piece["doc_id"].to_pylist(), (counts + 1).tolist(), pack(ids, width)))
         kinds = (pa.int32(), pa.int32(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
