@@ -46,7 +46,8 @@ def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAI
     if_none = F.when(lowered == "", F.array().cast("array<string>")).otherwise(F.array(lowered))
     # A one-element array binds the chains, so that they are extracted once.
     some = F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(if_none))[0]
-    return F.array_sort(F.array_distinct(F.transform(some, lambda c: F.xxhash64(c))))
+    return F.array_sort(F.array_distinct(F.transform(
+        some, lambda c: F.xxhash64(F.regexp_replace(c, rf"(?<!\S){common}\s+", "")))))
 
 
 def fingerprint(sigs: Column) -> Column:
