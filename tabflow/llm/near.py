@@ -134,7 +134,8 @@ def strangers(percent: int):
     """Of the sets that share a key, those near enough in size to a set of another component.
 
     In order of size, a key's sets fall into runs whose neighbours are near enough; each run
-    with several components becomes a group.
+    with several components becomes a group, named by its members. Near misses share many
+    keys, so the same group comes up often; it is kept once.
     """
     def meet(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("key", "ascending"), ("n", "ascending")])
@@ -144,9 +145,12 @@ def strangers(percent: int):
         heads = np.flatnonzero(starts)
         run = np.cumsum(starts) - 1
         mixed = np.minimum.reduceat(known, heads) != np.maximum.reduceat(known, heads)
-        group = mix(keys.view(np.uint64) + mix(sizes[heads])[run]).view(np.int64)
-        keep = pa.array(mixed[run])
-        return pa.table({"key": group, "rep": rows["rep"], "n": sizes}).filter(keep)
+        members = mix(rows["rep"].to_numpy().view(np.uint64))
+        group = mix(np.add.reduceat(members, heads))
+        once = np.zeros(len(heads), bool)
+        once[np.unique(group, return_index=True)[1]] = True
+        keep = pa.array((mixed & once)[run])
+        return pa.table({"key": group[run].view(np.int64), "rep": rows["rep"], "n": sizes}).filter(keep)
     return meet
 
 
@@ -294,7 +298,7 @@ def link_near_copies(docs: DataFrame, size: int = SHINGLE, percent: int = PERCEN
     keys = packed.groupBy("bucket").applyInArrow(shared_keys, "key long, node_key long")
     meets = (keys.join(placed.select("rep", "node_key", "component", "n"), "node_key").drop("node_key")
              .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(1 << bits))))
-    groups = store(meets.groupBy("bucket").applyInArrow(strangers(percent), "key long, rep long, n long"))
+    groups = store(meets.groupBy("bucket").applyInArrow(strangers(percent), "key long, rep long, n long").distinct())
     volume = groups.agg(F.sum("n")).first()[0] or 0
     pairs = (groups.drop("n").join(placed, "rep")
              .withColumn("bucket", F.pmod(F.xxhash64("key"), F.lit(max(1, volume // BUCKET_BYTES))))
