@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pickup time text: 'YYYY-MM-DD HH:MM:SS UTC'.
-PICKUP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC$"
+PICKUP_TEXT_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2} UTC\z"
 PICKUP_TEXT_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 
 # Periods of the cyclical encodings.
@@ -25,9 +25,9 @@ def _c(x) -> Column:
 
 
 def parse_utc_text(text) -> Column:
-    """Timestamp from text 'YYYY-MM-DD HH:MM:SS UTC' (surrounding white space ignored);
-    any other form, empty text, 'NULL' or null gives null. Nothing is guessed."""
-    t = F.trim(_c(text))
+    """Timestamp from text 'YYYY-MM-DD HH:MM:SS UTC' ;
+    any other form, padded text, empty text, 'NULL' or null gives null. Nothing is guessed."""
+    t = _c(text)
     ok = t.rlike(PICKUP_TEXT_PATTERN)
     as_offset = F.concat(F.substring(t, 1, 19), F.lit("+00:00"))
     return F.when(ok, F.try_to_timestamp(as_offset, F.lit(PICKUP_TEXT_FORMAT)))

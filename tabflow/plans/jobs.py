@@ -74,9 +74,9 @@ def _label_std(df: DataFrame, label: str) -> tuple[int, float]:
 
 def _ride_split(spark: SparkSession, data_dir: str, seed: int, clean_only: bool):
     trips = read_table(spark, data_dir, "trips")
-    rides = R.with_ride_features(R.parsed_rides(trips))
     if clean_only:
-        rides = rides.filter(R.valid_ride(rides))
+        trips = trips.filter(R.valid_ride(trips))
+    rides = R.with_ride_features(R.parsed_rides(trips))
     return splits.split_frames(rides, "trip_id", TEST_SHARE, seed)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.functions.text import strip_spaces
 from tabflow.functions import geo
 from tabflow.functions import time as tfn
 
@@ -22,7 +23,7 @@ def valid_ride(df: DataFrame) -> Column:
 
 
 def with_pickup_ts(df: DataFrame, trim: bool = False) -> DataFrame:
-    text = F.trim(F.col("pickup_datetime")) if trim else F.col("pickup_datetime")
+    text = strip_spaces("pickup_datetime") if trim else F.col("pickup_datetime")
     return df.withColumn("pickup_ts", tfn.parse_utc_text(text))
 
 
@@ -46,8 +47,7 @@ def parsed_rides(trips: DataFrame) -> DataFrame:
 
 def clean_rides(trips: DataFrame) -> DataFrame:
     """Distinct rides with a non-negative fare and both points in the city box."""
-    rides = distinct_rides(trips)
-    return rides.filter(valid_ride(rides))
+    return distinct_rides(trips.filter(valid_ride(trips)))
 
 
 def clean_featured_rides(trips: DataFrame) -> DataFrame:

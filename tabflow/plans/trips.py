@@ -206,7 +206,7 @@ def agreement(a: DataFrame, b: DataFrame, key: str, a_col: str, b_col: str) -> D
     return j.agg(
         F.count_if(both).cast("bigint").alias("n_matched"),
         F.corr(F.when(both, F.col(a_col)), F.when(both, F.col(b_col))).alias("corr"),
-        (F.count_if(both & (F.col(a_col) == F.col(b_col))) / F.count_if(both)).alias("match_rate"),
+        F.try_divide(F.count_if(both & (F.col(a_col) == F.col(b_col))), F.count_if(both)).alias("match_rate"),
         F.count_if(F.col("_in_b").isNull()).cast("bigint").alias("only_a"),
         F.count_if(F.col("_in_a").isNull()).cast("bigint").alias("only_b"))
 

@@ -43,10 +43,10 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, name: str, path: str | None = None) -> str:
-    """Folder for a job's durable output; ``path`` wins when given."""
+    """A new folder for one run's durable output; ``path`` wins when given."""
     if path:
         return path.rstrip("/")
-    return f"{shared_root(spark)}/tabflow/{name}"
+    return f"{shared_root(spark)}/tabflow/{name}/{unique_suffix()}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

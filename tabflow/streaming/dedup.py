@@ -15,7 +15,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.session import output_dir
+from tabflow.session import shared_root
 from tabflow.sources.tables import SCHEMAS
 
 N_BUCKETS = 64
@@ -64,7 +64,7 @@ def trip_stream_dedup(spark: SparkSession, data_dir: str, out: str | None = None
     """Stream the rides table of ``data_dir`` into a distinct-ride table; the output and
     progress folders are keyed by the source, so reruns resume instead of re-adding."""
     key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    base = f"{output_dir(spark, 'trip_stream_dedup', out)}/{key}"
+    base = f"{out or shared_root(spark) + '/tabflow/trip_stream_dedup'}/{key}"
     return stream_distinct_rides(spark, data_dir, f"{base}/rides", f"{base}/progress",
                                  file_glob="trips.parquet")
 
