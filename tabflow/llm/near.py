@@ -36,6 +36,8 @@ COMMON = 0.005
 BUCKET_KEYS = 1 << 20
 BUCKET_BYTES = 16 << 20
 GROUP = 512
+#: Smallest hashes of a set that decide whether an early comparison is worth while.
+GLANCE = 32
 FILTER_BITS = 1 << 26
 
 SKETCH = "doc_id long, n long, node binary, node_key long, minima array<long>, bits binary, common binary"
@@ -209,17 +211,25 @@ def overlap(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def connect(sets: list[np.ndarray], percent: int, whole: bool) -> Iterator[tuple[int, int]]:
-    """Links of the first set with the others. With ``whole``, also links that connect what
-    the first set does not reach; sets known to be connected are not compared again."""
-    alike = lambda i, j: (both := overlap(sets[i], sets[j])) * 100 >= percent * (len(sets[i]) + len(sets[j]) - both)
-    group = np.arange(len(sets))
+    """Links of the first set with all others.
+
+    With ``whole``, links that connect any of the sets, as far as a glance at their smallest
+    hashes promises one; what this misses is found through shared prefixes later. Sets known
+    to be connected are not compared again.
+    """
+    sizes, group = np.array([len(s) for s in sets]), np.arange(len(sets))
+    glance = np.stack([np.resize(s[:GLANCE], GLANCE) for s in sets]) if whole else None
     for i in range(len(sets) if whole else 1):
-        if i and group[i] == group[0]:
-            continue  # what the first set's group may miss is compared from the other side
-        for j in range(len(sets)):
-            if group[i] != group[j] and min(len(sets[i]), len(sets[j])) * 100 >= percent * max(len(sets[i]), len(sets[j])) and alike(i, j):
+        own = sets[i]
+        fits = (group != group[i]) & (np.minimum(sizes, sizes[i]) * 100 >= percent * np.maximum(sizes, sizes[i]))
+        if whole:
+            at = np.minimum(np.searchsorted(own, glance), len(own) - 1)
+            fits &= (own[at] == glance).mean(1) * 100 >= percent - 15
+        for j in np.flatnonzero(fits):
+            both = overlap(own, sets[j]) if group[j] != group[i] else 0
+            if both and both * 100 >= percent * (len(own) + len(sets[j]) - both):
                 group[group == group[j]] = group[i]
-                yield i, j
+                yield i, int(j)
 
 
 def comparer(percent: int, whole: bool):
@@ -231,7 +241,9 @@ def comparer(percent: int, whole: bool):
         packed = rows["shingles"].combine_chunks()
         a, b = [], []
         for i, j in zip(cuts, cuts[1:]):
-            order = sorted(range(i, j), key=lambda k: ids[k] != lead[k])
+            order = sorted((k for k in range(i, j) if packed[k].as_py()), key=lambda k: ids[k] != lead[k])
+            if len(order) < 2:
+                continue
             sets = [np.frombuffer(packed[k].as_py(), np.uint64) for k in order]
             for x, y in connect(sets, percent, whole):
                 a.append(ids[order[x]])
