@@ -123,13 +123,15 @@ class ApproxMedianImputer:
 
 def modes(df: DataFrame, cols: Sequence[str]) -> dict[str, str | None]:
     """Most frequent non-null value per column, compared exactly; ties go to the
-    smallest value in code-point order."""
+    smallest number, or the smallest text in code-point order."""
+    numeric = [c for c in cols if isinstance(df.schema[c].dataType, T.NumericType)]
+    number = F.when(F.col("column").isin(numeric), F.col("value").try_cast("double"))
     counts = _long_form(df, cols, "string").groupBy("column", "value") \
         .agg(F.count(F.lit(1)).alias("c"))
     best = counts.groupBy("column").agg(F.max("c").alias("top"))
     winners = (counts.join(best.select("column", "top"), "column")
                .filter(F.col("c") == F.col("top"))
-               .groupBy("column").agg(F.min("value").alias("mode")))
+               .groupBy("column").agg(F.min_by("value", F.struct(number, "value")).alias("mode")))
     found = {r["column"]: r["mode"] for r in winners.collect()}
     return {c: found.get(c) for c in cols}
 

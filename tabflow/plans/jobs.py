@@ -133,11 +133,23 @@ def fare_model_parity(spark: SparkSession, data_dir: str, seed: int = SEED) -> D
                       v["passed"].alias("passed"))
 
 
+def clean_ride_split(spark: SparkSession, data_dir: str,
+                     seed: int = SEED) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Train and test sides of all clean rides, and their feature columns.
+
+    Missing features, such as those of an unreadable time, get the training median and a flag.
+    """
+    rides = R.clean_featured_rides(read_table(spark, data_dir, "trips"))
+    train, test = splits.split_frames(rides, "trip_id", TEST_SHARE, seed)
+    flags = models.MissingFlagger(RIDE_MODEL_FEATURES).fit(train)
+    return flags.transform(train), flags.transform(test), flags.output_columns()
+
+
 def _ride_model_job(name: str, spark: SparkSession, data_dir: str, estimator, seed: int) -> JobResult:
-    train, test = _ride_split(spark, data_dir, seed, clean_only=True)
-    tr = models.assemble(train, RIDE_MODEL_FEATURES).withColumn("label", F.col("fare_amount"))
+    train, test, feats = clean_ride_split(spark, data_dir, seed)
+    tr = models.assemble(train, feats).withColumn("label", F.col("fare_amount"))
     model = models.fit_persisted(estimator, tr)
-    scored = model.transform(models.assemble(test, RIDE_MODEL_FEATURES)) \
+    scored = model.transform(models.assemble(test, feats)) \
         .withColumnRenamed("prediction", "fare_pred")
     return _finish(name, scored, ["trip_id", "fare_pred"], "r2", _r2("fare_amount", "fare_pred"))
 
@@ -171,13 +183,13 @@ def gbt_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_voting_ensemble(spark, data_dir, seed: int = SEED) -> JobResult:
     """Equal-weight mean of least squares, a random forest and boosted trees."""
-    train, test = _ride_split(spark, data_dir, seed, clean_only=True)
-    lin = linear.fit_least_squares(train, RIDE_MODEL_FEATURES, "fare_amount")
-    tr = models.assemble(train, RIDE_MODEL_FEATURES).withColumn("label", F.col("fare_amount")).cache()
+    train, test, feats = clean_ride_split(spark, data_dir, seed)
+    lin = linear.fit_least_squares(train, feats, "fare_amount")
+    tr = models.assemble(train, feats).withColumn("label", F.col("fare_amount")).cache()
     forest, boosted = models.fit_many(
         [models.forest_regressor(100, 8, seed), models.boosted_regressor(200, 6, 0.1, 0.8, 0.8, seed)],
         lambda est: est.fit(tr), threads=2)
-    te = models.assemble(test, RIDE_MODEL_FEATURES).withColumn("_lin", lin.predict())
+    te = models.assemble(test, feats).withColumn("_lin", lin.predict())
     te = forest.transform(te).withColumnRenamed("prediction", "_rf")
     te = boosted.setPredictionCol("_gbt").transform(te)
     scored = te.withColumn("fare_pred", (F.col("_lin") + F.col("_rf") + F.col("_gbt")) / 3.0)
@@ -299,21 +311,18 @@ def stacking_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ================================================================ baskets
 
-def _basket_split(tables: dict, seed: int):
-    baskets = tables["baskets"]
-    train_b, test_b = splits.split_frames(baskets, "basket_ID", TEST_SHARE, seed, stratify="fraud_flag")
-    products = tables["basket_products"]
-    return ({"baskets": train_b, "basket_products": B.relational.semi_join(products, train_b, "basket_ID")},
-            {"baskets": test_b, "basket_products": B.relational.semi_join(products, test_b, "basket_ID")})
+def _basket_split(baskets: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    return splits.split_frames(baskets, "basket_ID", TEST_SHARE, seed, stratify="fraud_flag")
 
 
 BASKET_MODEL_FEATURES = [*B.BASKET_FEATURES, "customer_age"]
 
 
 def run_basket_fraud_job(spark, data_dir, seed: int = SEED) -> JobResult:
-    train, test = _basket_split(read_tables(spark, data_dir, "baskets", "basket_products"), seed)
-    tr = B.basket_rollup(train["baskets"], train["basket_products"])
-    te = B.basket_rollup(test["baskets"], test["basket_products"])
+    """Products are rolled up before the split: a basket's features depend on its own
+    products only, and a basket with very many of them is pre-aggregated by every task."""
+    tables = read_tables(spark, data_dir, "baskets", "basket_products")
+    tr, te = _basket_split(B.basket_rollup(tables["baskets"], tables["basket_products"]), seed)
     flags = models.MissingFlagger(BASKET_MODEL_FEATURES).fit(tr)
     feats = flags.output_columns()
     model = models.fit_persisted(
@@ -375,12 +384,14 @@ class BasketFraudFlow:
 
 
 def run_fit_predict_baskets(spark, data_dir, seed: int = SEED, out: str | None = None) -> JobResult:
-    train, test = _basket_split(read_tables(spark, data_dir, "baskets", "basket_products"), seed)
+    """Both sides see the whole product table; the roll-up ignores products of other baskets."""
+    tables = read_tables(spark, data_dir, "baskets", "basket_products")
+    train, test = _basket_split(tables["baskets"], seed)
     path = f"{output_dir(spark, 'fit_predict_baskets', out)}/flow"
-    BasketFraudFlow().fit(train).save(path)
+    BasketFraudFlow().fit({**tables, "baskets": train}).save(path)
     flow = BasketFraudFlowModel.load(spark, path)
-    unlabelled = {"baskets": test["baskets"].drop("fraud_flag"), "basket_products": test["basket_products"]}
-    scored = flow.predict(unlabelled).join(test["baskets"].select("basket_ID", "fraud_flag"), "basket_ID")
+    scored = flow.predict({**tables, "baskets": test.drop("fraud_flag")}) \
+        .join(test.select("basket_ID", "fraud_flag"), "basket_ID")
     return _finish("fit_predict_baskets", scored, ["basket_ID", "p_fraud"], "auc", _auc("fraud_flag", "p_fraud"))
 
 
@@ -393,8 +404,7 @@ def fit_predict_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 APP_CODES = [f"{c}_code" for c in CR.APPLICATION_STRINGS]
 
 
-def _app_split(spark, data_dir, seed):
-    apps = read_table(spark, data_dir, "applications")
+def _app_split(apps: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     return splits.split_frames(apps, "SK_ID_CURR", TEST_SHARE, seed, stratify="TARGET")
 
 
@@ -415,8 +425,7 @@ def _boost_defaults(name: str, tr: DataFrame, te: DataFrame, feats: list[str], s
 
 
 def run_gbt_classifier(spark, data_dir, seed: int = SEED) -> JobResult:
-    train, test = _app_split(spark, data_dir, seed)
-    tr, te = _coded(train, test)
+    tr, te = _coded(*_app_split(read_table(spark, data_dir, "applications"), seed))
     return _boost_defaults("gbt_classifier", tr, te, CR.APPLICATION_NUMBERS + APP_CODES, seed)
 
 
@@ -425,15 +434,13 @@ def gbt_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_credit_default_job(spark, data_dir, seed: int = SEED) -> JobResult:
-    """Credit aggregates per applicant (credits follow their applicant's side) joined
-    to the application's numbers and string codes, then boosted trees."""
-    train, test = _app_split(spark, data_dir, seed)
-    credits = read_table(spark, data_dir, "bureau_credits")
-    tr, te = _coded(train, test)
-    tr = B.relational.agg_join(tr, B.relational.semi_join(credits, train, "SK_ID_CURR"),
-                               "SK_ID_CURR", CR.bureau_aggregates())
-    te = B.relational.agg_join(te, B.relational.semi_join(credits, test, "SK_ID_CURR"),
-                               "SK_ID_CURR", CR.bureau_aggregates())
+    """Credit aggregates per applicant joined to the application's numbers and string
+    codes, then boosted trees. Credits are rolled up before the split, so they follow
+    their applicant's side and no applicant's credits meet in one task."""
+    tables = read_tables(spark, data_dir, "applications", "bureau_credits")
+    rolled = B.relational.agg_join(tables["applications"], tables["bureau_credits"],
+                                   "SK_ID_CURR", CR.bureau_aggregates())
+    tr, te = _coded(*_app_split(rolled, seed))
     feats = CR.BUREAU_FEATURES + CR.APPLICATION_NUMBERS + APP_CODES
     return _boost_defaults("credit_default_job", tr, te, feats, seed)
 
@@ -547,8 +554,9 @@ def run_claim_log_price_job(spark, data_dir, seed: int = SEED) -> JobResult:
     onehot = Pipeline(stages=[
         StringIndexer(inputCols=ONE_HOT_CATS, outputCols=idx, stringOrderType="alphabetAsc",
                       handleInvalid="keep"),
+        # the indexer puts unseen levels last, and the last one has no indicator
         MLOneHotEncoder(inputCols=idx, outputCols=[f"_o_{c}" for c in ONE_HOT_CATS],
-                        dropLast=True, handleInvalid="keep")]).fit(train)
+                        dropLast=True)]).fit(train)
     cols = CL.CONTS + te_cols + [f"_o_{c}" for c in ONE_HOT_CATS]
 
     def prep(df):

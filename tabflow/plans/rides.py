@@ -51,6 +51,6 @@ def clean_rides(trips: DataFrame) -> DataFrame:
 
 
 def clean_featured_rides(trips: DataFrame) -> DataFrame:
-    """Clean distinct rides with a parseable time and all ride features."""
-    rides = with_pickup_ts(clean_rides(trips)).filter(F.col("pickup_ts").isNotNull())
-    return with_ride_features(rides)
+    """Clean distinct rides with all ride features; those of the time are null where the
+    pickup time does not parse."""
+    return with_ride_features(with_pickup_ts(clean_rides(trips)))

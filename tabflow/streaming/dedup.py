@@ -4,8 +4,8 @@ Files of rides are read as a stream; every micro-batch is deduplicated by trip_i
 merged into the target table with a left anti join on trip_id, so a repeated delivery
 (in the same batch, a later batch, or a batch replayed after a restart) never adds or
 changes a row. Progress lives in the checkpoint folder, so a stopped stream resumes
-where it stopped. The target is partitioned by a hash bucket of trip_id, which lets
-dynamic partition pruning restrict each merge to the buckets the batch touches.
+where it stopped. Each merge reads the ids of the whole target, so few large batches cost
+less than many small ones.
 """
 
 from __future__ import annotations
@@ -14,12 +14,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabflow.session import shared_root
 from tabflow.sources.tables import SCHEMAS
 
 N_BUCKETS = 64
 RIDE_COLUMNS = [f.name for f in SCHEMAS["trips"].fields]
+TARGET_SCHEMA = T.StructType([*SCHEMAS["trips"].fields, T.StructField("bucket", T.IntegerType())])
 
 
 def _bucket() -> F.Column:
@@ -39,7 +41,8 @@ def merge_batch(batch: DataFrame, target: str) -> None:
     spark = batch.sparkSession
     new = batch.dropDuplicates(["trip_id"]).withColumn("bucket", _bucket())
     if _target_exists(spark, target):
-        have = spark.read.parquet(target).select("bucket", "trip_id")
+        # with a schema, a folder that holds only an interrupted first write reads as empty
+        have = spark.read.schema(TARGET_SCHEMA).parquet(target).select("bucket", "trip_id")
         new = new.join(have, on=["bucket", "trip_id"], how="left_anti")
     new.select(*RIDE_COLUMNS, "bucket").write.mode("append").partitionBy("bucket").parquet(target)
 

@@ -26,6 +26,23 @@ def test_fare_job_holdout_size_and_quality(spark, sf01):
     assert sorted(preds.collect()) == sorted(again.predictions.collect())
 
 
+def test_ride_models_keep_rides_without_a_time(spark, odd):
+    from tabflow.plans.rides import clean_rides
+
+    train, test, feats = J.clean_ride_split(spark, odd)
+    n = clean_rides(read_table(spark, odd, "trips")).count()
+    assert test.count() == math.ceil(0.2 * n) and train.count() == n - test.count()
+    assert "hour_missing" in feats and train.where("hour_missing = 1").count() > 0
+    assert train.where(" OR ".join(f"{c} IS NULL" for c in feats)).count() == 0
+
+
+def test_claim_job_scores_unseen_levels(spark, sf01):
+    preds = J.run_claim_log_price_job(spark, sf01).predictions
+    n = read_table(spark, sf01, "claims").count()
+    assert preds.select("id").distinct().count() == preds.count() == math.ceil(0.2 * n)
+    assert preds.where("loss_pred IS NULL OR loss_pred < 0").count() == 0
+
+
 def test_fare_parity_passes(spark, sf01):
     row = J.fare_model_parity(spark, sf01).first()
     assert row["passed"] and abs(row["delta"]) <= row["tol"]

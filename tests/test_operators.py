@@ -100,6 +100,8 @@ def test_median_even_count_and_tied_mode(spark):
                                "x double, s string")
     assert encoders.exact_medians(df, ["x"]) == {"x": 2.5}
     assert encoders.modes(df, ["s"]) == {"s": "a"}
+    numbers = spark.createDataFrame([(10, "10"), (9, "9"), (None, None)], "n int, t string")
+    assert encoders.modes(numbers, ["n", "t"]) == {"n": "9", "t": "10"}
     empty = spark.createDataFrame([(None,)], "x double")
     assert encoders.exact_medians(empty, ["x"]) == {"x": None}
 

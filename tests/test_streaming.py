@@ -30,3 +30,11 @@ def test_stream_equals_batch_distinct_and_survives_restart(spark, odd, tmp_path)
     again = stream_distinct_rides(spark, str(flat), target, progress, files_per_batch=1)
     assert again.count() == want.count()
     assert again.select("trip_id").distinct().count() == want.count()
+
+
+def test_stream_restarts_after_an_interrupted_first_write(spark, odd, tmp_path):
+    rides = spark.read.schema(SCHEMAS["trips"]).parquet(table_path(odd, "trips"))
+    rides.coalesce(1).write.parquet(str(tmp_path / "src"))
+    (tmp_path / "rides" / "_temporary" / "0").mkdir(parents=True)
+    got = stream_distinct_rides(spark, str(tmp_path / "src"), str(tmp_path / "rides"), str(tmp_path / "progress"))
+    assert got.count() == rides.select("trip_id").distinct().count()
