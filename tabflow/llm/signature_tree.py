@@ -17,8 +17,12 @@ LEAF = 32
 
 
 def bitmap(hashes: np.ndarray) -> np.ndarray:
-    """A set's bitmap as 64-bit words, at least eight bits for each element."""
-    width = max(64, 1 << int(8 * len(hashes) - 1).bit_length())
+    """A set's bitmap as 64-bit words, at least three bits for each element.
+
+    Strangers differ in most bits at that width already; wider bitmaps spare few comparisons
+    and cost more to shuffle than those take.
+    """
+    width = max(64, 1 << int(3 * len(hashes) - 1).bit_length())
     bits = np.zeros(width, np.uint8)
     bits[(hashes & np.uint64(width - 1)).astype(np.int64)] = 1
     return np.packbits(bits, bitorder="little").view(np.uint64)
