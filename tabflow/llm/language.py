@@ -10,6 +10,7 @@ into stretches that are parsed side by side, a character at a time, for all lang
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import reduce
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.functions.hashing import HASH_RANGE, row_hash
+from tabflow.functions.hashing import row_hash
 from tabflow.llm.tables import read
 from tabflow.llm.words import pieces
 
@@ -117,16 +118,26 @@ class Parser:
 
 
 def learn(docs: DataFrame, chars: int = LEARNED_CHARS) -> Parser:
-    """Fit on at most ``chars`` characters for each non-null ``lang``, from texts chosen by hash."""
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    totals = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("n"), F.max(F.length("text")).alias("most")).collect()
-    order = row_hash("language", "doc_id")
-    chosen = [(F.col("lang") == r["lang"]) & (order < int(HASH_RANGE * min(1.0, (2 * chars + 4 * min(r["most"], chars)) / max(r["n"], 1))))
-              for r in totals]
-    if not chosen:
+    """Fit on ``chars`` characters for each non-null ``lang``, or on all it has if fewer.
+
+    Texts are taken whole in the order of a hash until the characters are reached; the last
+    one is cut off. Equal texts with one id count once.
+    """
+    labelled = (docs.where("lang IS NOT NULL AND text IS NOT NULL")
+                .withColumn("_order", row_hash("language", "doc_id", F.xxhash64("text"))))
+    # Totals by binary digits of the hash: each digit more doubles the texts in reach.
+    totals = (labelled.select("lang", "_order", F.least(F.length("text"), F.lit(chars)).alias("n")).distinct()
+              .groupBy("lang", F.length(F.bin("_order")).alias("digits")).agg(F.sum("n").alias("n")).collect())
+    taken, ends = Counter(), {}
+    for lang, digits, n in sorted(totals):
+        if taken[lang] < chars:
+            ends[lang] = 1 << digits
+        taken[lang] += n
+    if not ends:
         return Parser({})
-    picked = (labelled.where(reduce(Column.__or__, chosen)).withColumn("_order", order)
-              .select("lang", "_order", F.substring("text", 1, chars).alias("text")).toPandas())
+    chosen = [(F.col("lang") == lang) & (F.col("_order") < end) for lang, end in ends.items()]
+    picked = (labelled.where(reduce(Column.__or__, chosen))
+              .select("lang", "_order", F.substring("text", 1, chars).alias("text")).distinct().toPandas())
     picked = picked.sort_values(["lang", "_order", "text"])
     return Parser({lang: "\n".join(rows)[:chars] for lang, rows in picked.groupby("lang")["text"]})
 

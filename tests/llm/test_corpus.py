@@ -116,6 +116,14 @@ def test_language_of_odd_texts(spark):
     assert {r.lang_pred for r in rows if words(r.text)} == {"xx"} and rows[0]["size"] == "kept"
 
 
+def test_languages_with_a_very_long_text_are_learned(spark):
+    short = [(i, f"word{i} " * 10, "ab"[i % 2]) for i in range(100)]
+    books = [(1000 + i, "long story " * 50_000, "abc"[i % 3]) for i in range(3)]
+    parser = language.learn(spark.createDataFrame(short + books, "doc_id long, text string, lang string"), 300)
+    assert parser.languages == ["a", "b", "c"]
+    assert all(n > 300 for n in np.diff([*parser.starts, len(parser.ways) // language.SYMBOLS]))
+
+
 def test_quality_held_out(spark, sf01):
     rows = quality.document_quality(spark, sf01).join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id")
     held = rows.where("held_out AND quality IS NOT NULL").collect()
