@@ -16,9 +16,17 @@ SHARDS = 16
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised."""
-    marked = language.identify_languages(docs, language.learn(docs))
-    return marked.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Drop documents in which no language can be recognised.
+
+    Where no document has a known language to learn from, only texts without a letter go.
+    """
+    parser = language.learn(docs)
+    if parser.languages:
+        marked = language.identify_languages(docs, parser)
+        kept = marked.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    else:
+        kept = docs.where(F.col("text").rlike(r"\p{L}"))
+    return kept
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
