@@ -13,10 +13,12 @@ from tabflow.llm import contamination, language, mixing, near, sharding
 from tabflow.llm.tables import read, store
 
 SHARDS = 16
+#: Column that tells rows apart, since ids may be missing or repeated. The first stage adds it.
+ROW = "row_key"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised.
+    """Drop documents in which no language can be recognised, and give each row its key.
 
     Where no document has a known language to learn from, only texts without a letter go.
     """
@@ -26,31 +28,40 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         kept = marked.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
     else:
         kept = docs.where(F.col("text").rlike(r"\p{L}"))
-    return kept
+    return kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies: five-word
-    shingles, similarity of 0.8 or more."""
-    linked = near.link_near_copies(docs, size=5, percent=80)
-    later = linked.where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    shingles, similarity of 0.8 or more. Null ids come last."""
+    linked = near.link_near_copies(by_row(docs), size=5, percent=80)
+    others = store(linked.where("doc_id <> component_id").select(F.col("doc_id").alias(ROW), "component_id"))
+    members = others.union(others.select("component_id", "component_id").distinct())
+    placed = members.join(docs.select(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("place")), ROW)
+    first = placed.groupBy("component_id").agg(F.min("place").alias("first"))
+    later = placed.join(first, "component_id").where(f"{ROW} <> first.{ROW}").select(ROW)
+    return docs.join(later, ROW, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark text."""
-    found = contamination.find_benchmark_texts(docs, read(spark, data_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    found = contamination.find_benchmark_texts(by_row(docs), read(spark, data_dir, "benchmark"))
+    return docs.join(found.select(F.col("doc_id").alias(ROW)).distinct(), ROW, "left_anti").select(docs.columns)
+
+
+def by_row(docs: DataFrame) -> DataFrame:
+    """The texts with their row keys as ids."""
+    return docs.select(F.col(ROW).alias("doc_id"), "text")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Put sources in their target shares, in training order; repeated uses are repeated rows."""
-    return mixing.mix(docs).select(docs.columns)
+    return mixing.mix(docs, key=ROW).select(docs.columns)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Give each row its shard and its place there."""
-    return sharding.assign_shards(sharding.with_size_and_checksum(docs), SHARDS)
+    return sharding.assign_shards(sharding.with_size_and_checksum(docs), SHARDS).drop(ROW)
 
 
 STAGES = [

@@ -33,3 +33,17 @@ def ids_and_words(docs):
 def test_texts_stay_where_no_language_is_known(spark):
     rows = [(1, "some words", "s", None), (2, "123 !", "s", None), (3, None, "s", None), (None, "é", "s", None)]
     assert ids_and_words(first_stage(spark, rows)) == [(0, "é"), (1, "some")]
+
+
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    rows = [(None, text("a")), (5, text("a")), (5, text("a")), (5, text("b")), (None, text("c")), (None, text("c")),
+            (9, text("d")), (7, text("d")), (None, text("e"))]
+    docs = first_stage(spark, [(*r, "s", "xx") for r in rows])
+    kept = pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert ids_and_words(kept) == [(0, "c0"), (0, "e0"), (5, "a0"), (5, "b0"), (7, "d0")]
+
+
+def test_benchmark_texts_with_missing_and_repeated_ids(spark, data_dir):
+    rows = [(None, text("item")), (None, text("a")), (5, text("item")), (5, text("b"))]
+    docs = first_stage(spark, [(*r, "s", "xx") for r in rows])
+    assert ids_and_words(pipeline.drop_benchmark_texts(spark, docs, data_dir)) == [(0, "a0"), (5, "b0")]
