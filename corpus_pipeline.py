@@ -55,13 +55,16 @@ def by_row(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put sources in their target shares, in training order; repeated uses are repeated rows."""
-    return mixing.mix(docs, key=ROW).select(docs.columns)
+    """Put sources in their target shares, in training order; repeated uses are repeated rows,
+    each with its ``position`` in training."""
+    return mixing.mix(docs, key=ROW)
 
 
 def assign_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each row its shard and its place there."""
-    return sharding.assign_shards(sharding.with_size_and_checksum(docs), SHARDS).drop(ROW)
+    """Give each row its shard and its place there; places follow the training order."""
+    rows = sharding.with_size_and_checksum(docs).select(ROW, "doc_id", "position", "size", "text_crc32")
+    placed = sharding.order_slots(store(sharding.assign_shards(rows, SHARDS)), "position", ["doc_id", ROW])
+    return docs.join(placed.drop("doc_id"), [ROW, "position"]).drop(ROW)
 
 
 STAGES = [

@@ -12,12 +12,14 @@ planned on those counts; each document then finds its place from its rank at its
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabflow.llm.tables import read
+from tabflow.operators.ranking import add_exclusive_sums
 
 RING = 1 << 40
 VIRTUAL_NODES = 256
@@ -94,6 +96,12 @@ def assign_shards(docs: DataFrame, n_shards: int, key: str = "doc_id", tiebreak:
             .drop("_point", "_at", "_rank", "_from", "_to", "_slot"))
 
 
+def order_slots(rows: DataFrame, order: str, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Number the ``slot`` of each row anew, from 0 in every shard, by the numeric column ``order``."""
+    ranked = add_exclusive_sums(rows.withColumn("row", F.lit(1)), order, ["row"], by=["shard"], tiebreak=tiebreak)
+    return ranked.withColumn("slot", F.col("_before_row")).drop("row", "_before_row")
+
+
 def with_size_and_checksum(docs: DataFrame) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus one) and ``text_crc32``; a null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))

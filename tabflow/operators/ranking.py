@@ -68,10 +68,10 @@ def add_hash_rank(df: DataFrame, hash_col: str, tiebreak: str, by: Sequence[str]
 def add_exclusive_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                        by: Sequence[str] = (), n_rows: int | None = None,
                        rows_per_bucket: int = ROWS_PER_BUCKET,
-                       prefix: str = "_before_") -> DataFrame:
+                       prefix: str = "_before_", tiebreak: Sequence[str] = ()) -> DataFrame:
     """Add, per row, the sums of ``sum_cols`` over rows with a smaller ``order_col``.
 
-    Rows are expected to be distinct in (by, order_col), e.g. pre-aggregated per score.
+    Rows are expected to be distinct in (by, order_col, tiebreak), e.g. pre-aggregated per score.
     Bucket edges come from approximate quantiles; any edges give exact sums, they only
     balance the work.
     """
@@ -95,7 +95,7 @@ def add_exclusive_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str],
         *[F.coalesce(F.sum(f"_t_{c}").over(w_off), F.lit(0)).alias(f"_off_{c}")
           for c in sum_cols])
     joined = _join_offsets(b, offsets, by)
-    w = (Window.partitionBy(*by, "_bucket").orderBy(order_col)
+    w = (Window.partitionBy(*by, "_bucket").orderBy(order_col, *tiebreak)
          .rowsBetween(Window.unboundedPreceding, -1))
     out = joined
     for c in sum_cols:

@@ -47,3 +47,17 @@ def test_benchmark_texts_with_missing_and_repeated_ids(spark, data_dir):
     rows = [(None, text("item")), (None, text("a")), (5, text("item")), (5, text("b"))]
     docs = first_stage(spark, [(*r, "s", "xx") for r in rows])
     assert ids_and_words(pipeline.drop_benchmark_texts(spark, docs, data_dir)) == [(0, "a0"), (5, "b0")]
+
+
+def test_shards_follow_the_training_order(spark):
+    rows = [(None if i % 5 == 0 else i // 2, text(f"t{i}x", 10), "abc"[i % 3], "xx") for i in range(300)]
+    mixed = store(pipeline.mix_sources(spark, first_stage(spark, rows), ""))
+    uses = {r.text: r.n for r in mixed.groupBy("text").agg(F.count("*").alias("n")).collect()}
+    assert set(uses) <= {r[1] for r in rows} and set(uses.values()) == {1, 2}
+    assert len({r.position for r in mixed.where("doc_id IS NULL").collect()}) > 30
+    placed = pipeline.assign_to_shards(spark, mixed, "").collect()
+    assert len(placed) == sum(uses.values())
+    for shard in range(pipeline.SHARDS):
+        own = sorted((r.slot, r.position) for r in placed if r.shard == shard)
+        assert [s for s, _ in own] == list(range(len(own)))
+        assert [p for _, p in own] == sorted(p for _, p in own)
