@@ -8,7 +8,7 @@ its fingerprint. Everything is a column expression.
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,8 @@ ANCHORS = ("the of and to a in is that it for was on with as be by at are this f
            "de la le et les en des un du une que est pour par dans avec qui pas sur au "
            "el y los las se del por con no una su para es al lo").split()
 CHAIN = 2
+#: Signs before or after a word, or on their own.
+SIGNS = r"(?<!\S)[^\p{L}\p{M}\p{N}\s]++|(?<![^\p{L}\p{M}\p{N}\s])[^\p{L}\p{M}\p{N}\s]++(?!\S)"
 
 
 def one_of(words: Sequence[str]) -> str:
@@ -32,22 +34,32 @@ def one_of(words: Sequence[str]) -> str:
     return f"(?:{'|'.join(branches)}){'?' * end}+".removesuffix("+") + "+" * end
 
 
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once: it becomes the element of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = CHAIN) -> Column:
-    """Sorted distinct 64-bit hashes of a text's chains, case ignored.
+    """Sorted distinct 64-bit hashes of a text's chains; case and signs around words are ignored.
 
-    A text without a full chain has its whole lower-cased text as its only signature; a
-    null or empty text has none.
+    A text without a full chain has its groups of ``chain`` consecutive words as signatures,
+    or its only ones if it has fewer; a null or empty text has none.
     """
     common = rf"{one_of(anchors)}(?=\s)"
     content = rf"(?:{common}\s+)*+\S++"
     found = rf"(?<!\S){common}(?=\s+({content}(?:\s+{content}){{{chain - 1}}}))"
+    group = rf"(?<!\S)(?=(\S++(?:\s\S++){{{chain - 1}}}))"
     lowered = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.regexp_extract_all(lowered, F.lit(found), F.lit(1))
-    if_none = F.when(lowered == "", F.array().cast("array<string>")).otherwise(F.array(lowered))
-    # A one-element array binds the chains, so that they are extracted once.
-    some = F.transform(F.array(chains), lambda c: F.when(F.size(c) > 0, c).otherwise(if_none))[0]
-    return F.array_sort(F.array_distinct(F.transform(
-        some, lambda c: F.xxhash64(F.regexp_replace(c, rf"(?<!\S){common}\s+", "")))))
+    bare = F.trim(F.regexp_replace(F.regexp_replace(lowered, SIGNS, ""), r"\s+", " "))
+    whole = F.when(lowered == "", F.array().cast("array<string>")).otherwise(F.array(lowered))
+
+    def first_found(t: Column) -> Column:
+        groups = F.regexp_extract_all(t, F.lit(group), F.lit(1))
+        if_none = F.when(t == "", whole).when(F.size(groups) > 0, groups).otherwise(F.array(t))
+        return bind(F.regexp_extract_all(t, F.lit(found), F.lit(1)),
+                    lambda c: F.when(F.size(c) > 0, F.transform(c, lambda x: F.regexp_replace(x, rf"(?<!\S){common}\s+", "")))
+                    .otherwise(if_none))
+    return F.array_sort(F.array_distinct(F.transform(bind(bare, first_found), lambda c: F.xxhash64(c))))
 
 
 def fingerprint(sigs: Column) -> Column:

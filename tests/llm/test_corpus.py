@@ -64,6 +64,17 @@ def test_fingerprints(spark):
     assert rows.select(F.size(a)).first()[0] == 3
 
 
+def test_fingerprints_without_plain_common_words(spark):
+    # Made-up texts: one without common words, one with signs attached to its words.
+    rare = [f"word{i}" for i in range(40)]
+    rows = spark.createDataFrame([
+        (" ".join(rare), " ".join([*rare[:20], "changed", *rare[21:]])),
+        ("see the&&& quick, fox -- of (small) woods!", "see the quick fox of small woods"),
+        ("!!!", "???"), ("one", "One.")], "a string, b string")
+    a, b = spotsigs.signatures(F.col("a")), spotsigs.signatures(F.col("b"))
+    assert [r[0] for r in rows.select(spotsigs.likeness(a, b)).collect()] == [37 / 41, 1.0, 0.0, 1.0]
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17, 31])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(width).integers(0, 1 << width, 1001).astype(np.uint32)
