@@ -128,13 +128,14 @@ def count_words(texts: pa.Array) -> pa.Array:
     return pa.array(np.diff(np.searchsorted(at, rows)), pa.int64())
 
 
-def pieces(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``SLICE_BYTES`` of text, or one longer text."""
+def pieces(batches: Iterable[pa.RecordBatch], text: str = "text",
+           size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         _, rows = utf8(batch[text])
         low = 0
         while low < batch.num_rows:
-            high = int(np.searchsorted(rows, rows[low] + SLICE_BYTES, "right")) - 1
+            high = int(np.searchsorted(rows, rows[low] + size, "right")) - 1
             high = min(max(low + 1, high), batch.num_rows)
             yield batch.slice(low, high - low)
             low = high
