@@ -29,7 +29,7 @@ LEAST, TOP, COVERED = 30, 2000, 80
 UNKNOWN = "und"
 #: A phrase is stored as the hashes of its words, one after the other.
 WORD = 8
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 3 << 20
 FILTER_BITS = 1 << 29
 COUNTS = "lang string, phrase binary, words string, n long"
 
@@ -81,7 +81,7 @@ def occurrences(docs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Iter
             text = split_words(piece["text"], BREAKS + BLANKS, lower=True)
             raw, _ = utf8(piece["text"])
             row = np.repeat(np.arange(piece.num_rows), np.diff(text.first))
-            part = np.cumsum(np.isin(raw, list(BREAKS)))[text.starts] + row if len(row) else row
+            part = np.cumsum(np.isin(raw, list(BREAKS)), dtype=np.int32)[text.starts] + row if len(row) else row
             lang = piece["lang"].dictionary_encode()
             code = lang.indices.to_numpy(zero_copy_only=False)[row]
             for length, at in choose(text.hashes, part[1:] == part[:-1]):
