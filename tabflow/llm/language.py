@@ -31,8 +31,8 @@ STRETCH = 1024
 UNKNOWN = "und"
 
 
-def suffix_automaton(symbols: Iterable[int], width: int) -> np.ndarray:
-    """Transitions (state, symbol) -> state of all substrings; state 0 starts, -1 is no way."""
+def suffix_automaton(symbols: Iterable[int]) -> list[dict[int, int]]:
+    """Per state the next state by symbol, for all substrings; state 0 starts."""
     ways: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for c in symbols:
@@ -57,10 +57,30 @@ def suffix_automaton(symbols: Iterable[int], width: int) -> np.ndarray:
                 q = clone
             link[new] = q
         last = new
-    table = np.full((len(ways), width), -1, np.int32)
-    for state, out in enumerate(ways):
-        table[state, list(out)] = list(out.values())
-    return table
+    return ways
+
+
+class Ways:
+    """Transitions of an automaton. Nearly all states have one way on; only the others get a row."""
+
+    def __init__(self, ways: list[dict[int, int]]):
+        self.symbol, self.after = np.full(len(ways), 255, np.uint8), np.full(len(ways), -1, np.int32)
+        self.row, rows = np.zeros(len(ways), np.int32), [np.full(SYMBOLS, -1, np.int32)]
+        for state, out in enumerate(ways):
+            if len(out) == 1:
+                self.symbol[state], self.after[state] = next(iter(out.items()))
+            elif out:
+                self.row[state] = len(rows)
+                rows.append(np.full(SYMBOLS, -1, np.int32))
+                rows[-1][list(out)] = list(out.values())
+        self.rows = np.concatenate(rows)
+
+    def __len__(self) -> int:
+        return len(self.row)
+
+    def follow(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """Next states, -1 where there is no way."""
+        return np.where(self.symbol[states] == symbols, self.after[states], self.rows[self.row[states] * SYMBOLS + symbols])
 
 
 def learn_alphabet(texts: Iterable[str]) -> np.ndarray:
@@ -79,13 +99,12 @@ class Parser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.symbols = learn_alphabet(samples.values())
-        tables, base = [], 0
+        ways: list[dict[int, int]] = []
+        starts = []
         for name in self.languages:
-            table = suffix_automaton(self.encode(samples[name]).tolist(), SYMBOLS)
-            tables.append(np.where(table < 0, -1, table + base))
-            base += len(table)
-        self.starts = np.cumsum([0, *map(len, tables)])[:-1].astype(np.int32)
-        self.ways = np.concatenate([*tables, np.zeros((0, SYMBOLS), np.int32)]).ravel()
+            starts.append(base := len(ways))
+            ways += [{c: to + base for c, to in out.items()} for out in suffix_automaton(self.encode(samples[name]).tolist())]
+        self.starts, self.ways = np.array(starts, np.int32), Ways(ways)
 
     def encode(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
@@ -108,9 +127,9 @@ class Parser:
             if not n:
                 break
             c = grid[step, :n].astype(np.int32)
-            now = self.ways[states[:, :n] * SYMBOLS + c]
+            now = self.ways.follow(states[:, :n], c)
             stuck = now < 0
-            again = self.ways[self.starts[:, None] * SYMBOLS + c]
+            again = self.ways.follow(self.starts[:, None], c)
             states[:, :n] = np.where(stuck, np.where(again < 0, self.starts[:, None], again), now)
             counts[:, :n] += stuck
         counts += 1  # the phrase that the stretch ends in

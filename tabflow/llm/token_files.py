@@ -45,16 +45,45 @@ def unpack(packed: bytes, width: int, start: int, count: int) -> np.ndarray:
     return np.packbits(np.pad(bits, ((0, 0), (0, 32 - width))), axis=1, bitorder="little").view("<u4")[:, 0]
 
 
+#: ASCII letters, digits and signs. What may join them in a tokenizer's rules (the apostrophe,
+#: the bar of special tokens, anything beyond ASCII) is 0, like white space.
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = 3
+_KIND[[*range(65, 91), *range(97, 123)]] = 1
+_KIND[48:58] = 2
+_KIND[[39, 124]] = 0
+#: Texts on which a tokenizer must give the same ids with ``loosen`` and without.
+PROBES = ["a b", "a  b\n\tc ", " Ab1.23,x (y) -- Z!", "don't we'll x's 1's ..'s", "été a\u0301b Straße,", "x<|endoftext|>y", "UPPER Mixed2Case"]
+
+
+def loosen(texts: pa.Array) -> pa.Array:
+    """Lower-case A-Z and put a space between letters, single digits and signs.
+
+    Far fewer different words are left then. Where a bar may mark a special token, the case stays.
+    """
+    raw, rows = utf8(texts)
+    kind = _KIND[raw]
+    cuts = np.flatnonzero((kind[1:] > 0) & (kind[:-1] > 0) & ((kind[1:] != kind[:-1]) | (kind[1:] == 2))) + 1
+    if not (raw == 124).any():
+        raw = np.where((raw >= 65) & (raw <= 90), raw | 32, raw)
+    offsets = rows + np.searchsorted(cuts, rows)
+    return pa.Array.from_buffers(pa.large_string(), len(rows) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(np.insert(raw, cuts, 32))])
+
+
 class WordCodes:
     """Ids of the words met so far, in flat arrays ordered by the words' hashes.
 
-    For tokenizers that drop white space and never join what it separates, so that a text's
-    ids are those of its words one after another.
+    Tokenizers that drop white space and cut words by kind of character give a text the ids of
+    its parts one after another. Others, which code white space, get each text whole.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self.tokenizer = tokenizer
         self.clear()
+        self.by_word = False
+        plain = [self.encode(pa.array([p]))[0].tolist() for p in PROBES]
+        self.by_word = True
+        self.by_word = plain == [self.encode(pa.array([p]))[0].tolist() for p in PROBES]
 
     def clear(self) -> None:
         self.hashes, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
@@ -71,6 +100,10 @@ class WordCodes:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and how many each text has."""
+        if not self.by_word:
+            codes = [c.ids for c in self.tokenizer.encode_batch_fast([t or "" for t in texts.to_pylist()], add_special_tokens=False)]
+            return np.array([*chain.from_iterable(codes)], np.uint32), np.array([len(c) for c in codes], np.int64)
+        texts = loosen(texts)
         words = split_words(texts)
         raw, _ = utf8(texts)
         distinct, first, place = np.unique(words.hashes, return_index=True, return_inverse=True)

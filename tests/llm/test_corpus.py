@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pytest
@@ -83,16 +84,22 @@ def test_packing_round_trip(width):
     assert (token_files.unpack(packed, width, 313, 200) == ids[313:513]).all()
 
 
-def test_token_files_match_the_tokenizer(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("model, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_token_files_match_the_tokenizer(spark, sf01, model, by_word):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], model)
     tokenizer = Tokenizer.from_file(path)
-    rows = documents() + [(10_000, "İstanbul naïve don't <|endoftext|> ΑΣ", None, None, None, None)]
+    odd = ["İstanbul naïve don't <|endoftext|> ΑΣ", "x<|ENDOFTEXT|>Y|Z", "it's 'tis 12.5% (I'LL) a\u0301é1b", "..'s\u200b»ok«\u00a0A"]
+    rows = documents() + [(10_000 + i, t, None, None, None, None) for i, t in enumerate(odd)]
+    real = spark.read.parquet(f"{sf01}/documents.parquet").select("doc_id", "text").limit(300).collect()
+    rows += [(20_000 + r.doc_id, r.text, None, None, None, None) for r in sorted(real)]
+    assert token_files.WordCodes(tokenizer).by_word == by_word
     read = token_files.read_documents(token_files.token_blocks(spark.createDataFrame(rows, DOCS), path, 2))
     found, start = {r.doc_id: r for r in read.collect()}, 0
     for doc, text, *_ in rows:
-        n = len(tokenizer.encode(text or "", add_special_tokens=False).ids) + 1
-        assert (found[doc].start, found[doc].n_tokens) == (start, n)
-        start += n
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        r = found[doc]
+        assert (r.start, r.n_tokens, r.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
+        start += len(ids)
 
 
 def test_benchmark_text_in_another_order(spark):
@@ -132,7 +139,7 @@ def test_languages_with_a_very_long_text_are_learned(spark):
     books = [(1000 + i, "long story " * 50_000, "abc"[i % 3]) for i in range(3)]
     parser = language.learn(spark.createDataFrame(short + books, "doc_id long, text string, lang string"), 300)
     assert parser.languages == ["a", "b", "c"]
-    assert all(n > 300 for n in np.diff([*parser.starts, len(parser.ways) // language.SYMBOLS]))
+    assert all(n > 300 for n in np.diff([*parser.starts, len(parser.ways)]))
 
 
 def test_quality_held_out(spark, sf01):
