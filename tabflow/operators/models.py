@@ -2,13 +2,9 @@
 
 * Boosted trees reject missing values, so ``MissingFlagger`` imputes fitted medians and
   adds 0/1 missing flags (the model can still learn from missingness).
-* MLlib boosting is binary only: ``OneVsRestBoosting`` fits one boosted classifier per
-  class, concurrently from a thread pool (each fit is its own distributed job), and
-  normalises the per-class probabilities to sum to 1. This approximates softmax
-  boosting; it is not the same model.
-* ``extra_trees_regressor`` approximates extremely randomised trees with a random forest
-  grown on all rows (no bootstrap) and random feature subsets; MLlib has no random split
-  thresholds.
+* ``OneVsRestBoosting`` fits one boosted classifier per class, concurrently from a thread
+  pool (each fit is its own distributed job), and normalises the per-class probabilities
+  to sum to 1. ``trees.SoftmaxBoosting`` has one softmax over all classes instead.
 """
 
 from __future__ import annotations
@@ -87,15 +83,6 @@ def forest_regressor(n_trees: int = 100, max_depth: int = 8, seed: int = 0) -> R
                                  featureSubsetStrategy="onethird", labelCol="label", featuresCol="features")
 
 
-def extra_trees_regressor(n_trees: int = 100, max_depth: int = 8, seed: int = 0) -> RandomForestRegressor:
-    """Approximation of extremely randomised trees: every tree sees all training rows
-    (no bootstrap) and random feature subsets per split; thresholds are MLlib's binned
-    best splits, not random draws."""
-    return RandomForestRegressor(numTrees=n_trees, maxDepth=max_depth, bootstrap=False,
-                                 subsamplingRate=1.0, featureSubsetStrategy="onethird", seed=seed,
-                                 labelCol="label", featuresCol="features")
-
-
 def boosted_regressor(rounds: int = 200, max_depth: int = 6, step: float = 0.1, subsample: float = 0.8,
                       feature_share: float = 0.8, seed: int = 0) -> GBTRegressor:
     """Gradient-boosted regression trees with row and column subsampling."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions import geo
 from tabflow.functions.numeric import floor_at, log1p_safe
-from tabflow.operators import encoders, linear, metrics, models, splits
+from tabflow.operators import encoders, linear, metrics, models, splits, trees
 from tabflow.operators.selection import SelectKBest
 from tabflow.operators.text_features import Tfidf
 from tabflow.operators.vectorize import TableVectorizer
@@ -165,7 +165,7 @@ def forest_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_extra_trees_regressor(spark, data_dir, seed: int = SEED) -> JobResult:
     return _ride_model_job("extra_trees_regressor", spark, data_dir,
-                           models.extra_trees_regressor(100, 8, seed), seed)
+                           trees.ExtraTrees(100, 8, seed=seed), seed)
 
 
 def extra_trees_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,9 +469,9 @@ def _claim_codes(train: DataFrame, test: DataFrame):
 
 
 def _stack_bases(n: int, label_std: float, seed: int):
-    return [lambda: models.boosted_regressor(40, 4, 0.1, 0.8, 0.8, seed),
-            lambda: models.ridge(1.0, n, label_std),
-            lambda: models.extra_trees_regressor(40, 8, seed)]
+    return [lambda: models.boosted_regressor(100, 5, 0.1, 0.8, 0.8, seed),
+            lambda: models.ridge(10.0, n, label_std),
+            lambda: trees.ExtraTrees(100, 8, seed=seed)]
 
 
 def _stacked_claims(name: str, spark, data_dir, seed: int, out_of_fold: bool, n_folds: int = 5) -> JobResult:
@@ -596,16 +596,10 @@ def _macro_auc(df: DataFrame) -> float | None:
 
 
 def run_gbt_multiclass(spark, data_dir, seed: int = SEED, rounds: int = 100, depth: int = 6) -> JobResult:
-    """Nine one-vs-rest boosted classifiers (100 rounds, depth 6) fitted concurrently,
-    probabilities normalised to sum to 1; an approximation of softmax boosting."""
+    """Boosted trees with one softmax over the nine classes."""
     train, test = _product_split(spark, data_dir, seed)
-    train = train.cache()
-    ovr = models.OneVsRestBoosting(PR.N_CLASSES, lambda: models.boosted_classifier(rounds, depth, 0.1, seed)) \
-        .fit(train)
-    scored = ovr.transform(test)
-    result = _finish("gbt_multiclass", scored, ["id", "probabilities"], "macro_auc", _macro_auc)
-    train.unpersist()
-    return result
+    scored = trees.SoftmaxBoosting(PR.N_CLASSES, rounds, depth, seed=seed).fit(train).transform(test)
+    return _finish("gbt_multiclass", scored, ["id", "probabilities"], "macro_auc", _macro_auc)
 
 
 def gbt_multiclass(spark: SparkSession, data_dir: str) -> DataFrame:
