@@ -26,13 +26,14 @@ def floor_at(x, lo: float = 0.0) -> Column:
 
 
 def clip(x, lo: float | None = None, hi: float | None = None) -> Column:
+    """x held between the limits; null and NaN stay what they are."""
     x = _c(x)
     out = x
     if lo is not None:
         out = F.when(out < lo, F.lit(lo)).otherwise(out)
     if hi is not None:
         out = F.when(out > hi, F.lit(hi)).otherwise(out)
-    return F.when(x.isNull(), F.lit(None)).otherwise(out)
+    return F.when(x.isNull() | F.isnan(x.cast("double")), x).otherwise(out)
 
 
 def log1p_safe(x) -> Column:

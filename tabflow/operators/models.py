@@ -12,13 +12,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import (GBTRegressor, IsotonicRegression, LinearRegression,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import (GBTRegressor, IsotonicRegression, IsotonicRegressionModel,
+                                   LinearRegression, RandomForestRegressor)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,35 +179,21 @@ def fit_many(tasks: Sequence, fn, threads: int = FIT_THREADS) -> list:
 # ---------------------------------------------------------------- isotonic maps
 
 class IsotonicMap:
-    """A non-decreasing map fitted by MLlib's isotonic regression, clipped to its end
-    values and linearly interpolated between its knots (bounded state: the knots)."""
+    """A non-decreasing map from scores to probabilities, straight between its points.
 
-    def __init__(self, boundaries: list[float], predictions: list[float]):
-        self.boundaries, self.predictions = boundaries, predictions
+    MLlib looks scores up by binary search, so the plan has the same size whatever the
+    number of points. Scores beyond the first and last point get their values.
+    """
+
+    def __init__(self, model: IsotonicRegressionModel):
+        self.model = model
 
     @classmethod
     def fit(cls, df: DataFrame, score: str, label: str) -> "IsotonicMap":
-        data = df.select(F.col(score).cast("double").alias("features"),
-                         F.col(label).cast("double").alias("label"))
-        model = IsotonicRegression(isotonic=True, featuresCol="features", labelCol="label").fit(data)
-        return cls(list(model.boundaries.toArray()), list(model.predictions.toArray()))
-
-    def apply_np(self, x: np.ndarray) -> np.ndarray:
-        return np.clip(np.interp(x, self.boundaries, self.predictions), 0.0, 1.0)
-
-    def column(self, score) -> Column:
-        """The map as a native expression: a CASE chain over the knot intervals."""
-        x = F.col(score) if isinstance(score, str) else score
-        b, p = self.boundaries, self.predictions
-        if len(b) == 1:
-            return F.lit(float(np.clip(p[0], 0, 1)))
-        expr = F.when(x <= b[0], F.lit(p[0]))
-        for i in range(len(b) - 1):
-            lo, hi = b[i], b[i + 1]
-            if hi == lo:
-                seg = F.lit(p[i + 1])
-            else:
-                seg = F.lit(p[i]) + (x - F.lit(lo)) * F.lit((p[i + 1] - p[i]) / (hi - lo))
-            expr = expr.when(x <= hi, seg)
-        expr = expr.otherwise(F.lit(p[-1]))
-        return F.least(F.greatest(expr, F.lit(0.0)), F.lit(1.0))
+        data = df.select(F.col(score).cast("double").alias("features"), F.col(label).cast("double").alias("label"))
+        return cls(IsotonicRegression(isotonic=True, featuresCol="features", labelCol="label").fit(data))
+
+    def transform(self, df: DataFrame, score: str, out_col: str) -> DataFrame:
+        """Add the mapped ``score``, which is a column of doubles."""
+        mapped = self.model.copy().setFeaturesCol(score).setPredictionCol("_mapped").transform(df)
+        return mapped.withColumn(out_col, F.least(F.greatest("_mapped", F.lit(0.0)), F.lit(1.0))).drop("_mapped")

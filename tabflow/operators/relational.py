@@ -133,3 +133,17 @@ class AggJoiner:
         else:
             table = cut_lineage(rolled)
         return AggJoinModel(table, self.key, [c for c in table.columns if c != self.key])
+
+
+def roll_up_children(parent: DataFrame, key: str, children: Sequence[tuple[DataFrame, str, dict[str, Column]]]) -> DataFrame:
+    """Left-join totals of several child tables to every parent row.
+
+    Each child comes as (table, its column with the parent's key, aggregates by name) and is
+    grouped before the join, so no child multiplies the parent's rows or another child's.
+    Null keys match nothing. A parent without rows in a child gets nulls, counts included.
+    """
+    for child, child_key, totals in children:
+        rolled = (child.where(F.col(child_key).isNotNull()).groupBy(F.col(child_key).alias("_key"))
+                  .agg(*[total.alias(name) for name, total in totals.items()]))
+        parent = parent.join(rolled, parent[key] == F.col("_key"), "left").drop("_key")
+    return parent

@@ -17,15 +17,15 @@ from dataclasses import dataclass, field
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder as MLOneHotEncoder
 from pyspark.ml.feature import StringIndexer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions import geo
 from tabflow.functions.numeric import floor_at, log1p_safe
-from tabflow.operators import encoders, linear, metrics, models, splits, trees
+from tabflow.operators import encoders, flow, linear, metrics, models, relational, splits, trees
 from tabflow.operators.selection import SelectKBest
-from tabflow.operators.text_features import Tfidf
+from tabflow.operators.text_features import Tfidf, minhash_table
 from tabflow.operators.vectorize import TableVectorizer
 from tabflow.plans import baskets as B
 from tabflow.plans import claims as CL
@@ -36,6 +36,7 @@ from tabflow.plans import rides as R
 from tabflow.plans import texts as TX
 from tabflow.session import cut_lineage, output_dir
 from tabflow.sources.tables import read_table, read_tables
+from tabflow.streaming.scoring import score_arrivals
 
 log = logging.getLogger("tabflow.jobs")
 SEED = 42
@@ -214,15 +215,12 @@ def _passenger_split(spark, data_dir, seed):
 
 
 def _survival_features(train: DataFrame):
-    ct = P.PassengerColumnTransform(SURVIVAL_NUMERIC, SURVIVAL_CATEGORICAL).fit(train)
+    ct = P.PassengerColumnTransform(SURVIVAL_NUMERIC, SURVIVAL_CATEGORICAL, keep=["Survived"]).fit(train)
     return ct, ct.output_columns()
 
 
-def _prepare(ct, cols, df: DataFrame, label: str | None) -> DataFrame:
-    keep = [ct.id_col] + ([label] if label else [])
-    feats = ct.transform(df).join(df.select(*keep), ct.id_col)
-    out = models.assemble(feats, cols)
-    return out.withColumn("label", F.col(label).cast("double")) if label else out
+def _prepare(ct, cols, df: DataFrame, label: str) -> DataFrame:
+    return models.assemble(ct.transform(df), cols).withColumn("label", F.col(label).cast("double"))
 
 
 def run_survival_classifier_job(spark, data_dir, seed: int = SEED) -> JobResult:
@@ -239,6 +237,38 @@ def survival_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_survival_classifier_job(spark, data_dir).predictions
 
 
+def survival_forest(seed: int) -> Pipeline:
+    """The survival features and forest as one flow; adds ``p`` to the id and the label."""
+    def assembled(df: DataFrame) -> DataFrame:
+        return models.assemble(df, [c for c in df.columns if c.startswith(("num__", "cat__"))])
+
+    columns = P.PassengerColumnTransform(SURVIVAL_NUMERIC, SURVIVAL_CATEGORICAL, keep=["Survived"])
+    return Pipeline(stages=[
+        flow.Fit(columns), flow.Step(assembled), models.forest_classifier(300, 8, seed).setLabelCol("Survived"),
+        flow.Step(lambda df: df.select("PassengerId", "Survived", models.positive_probability().alias("p")))])
+
+
+def run_calibrated_forest(spark, data_dir, seed: int = SEED, n_folds: int = 10) -> JobResult:
+    """The survival forest's own probabilities beside those that monotone maps give, one
+    forest and map per fold of the training rows."""
+    train, test = _passenger_split(spark, data_dir, seed)
+    folded = cut_lineage(splits.assign_folds(train, "PassengerId", n_folds, seed + 1, stratify="Survived"))
+    forest = survival_forest(seed)
+    calibrated = flow.Calibrated(forest, "PassengerId", "Survived", "p", "p_calibrated").fit(folded)
+    raw = forest.fit(train).transform(test).select("PassengerId", F.col("p").alias("p_forest"))
+    scored = cut_lineage(calibrated.transform(test).join(raw, "PassengerId"))
+    found = {}
+    for name in ("p_forest", "p_calibrated"):
+        found[f"auc_{name}"] = metrics.roc_auc_value(scored, name, "Survived")
+        found[f"log_loss_{name}"] = metrics.log_loss_scores(scored, "Survived", name).first()["log_loss"]
+    log.info("calibrated_forest held-out %s", found)
+    return JobResult(scored.select("PassengerId", "p_forest", "p_calibrated"), found)
+
+
+def calibrated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_calibrated_forest(spark, data_dir).predictions
+
+
 def run_calibrate_isotonic(spark, data_dir, seed: int = SEED, n_folds: int = 10) -> JobResult:
     """Logistic base on the survival features; per fold, fit the base on the other
     folds and a monotone map on this fold; p is the mean over folds of map(base)."""
@@ -252,8 +282,10 @@ def run_calibrate_isotonic(spark, data_dir, seed: int = SEED, n_folds: int = 10)
         return base, models.IsotonicMap.fit(held, "_s", "Survived")
 
     fitted = models.fit_many(range(n_folds), fit_fold)
-    parts = [iso.column(base.predict()) for base, iso in fitted]
-    scored = test.withColumn("p_calibrated", sum(parts[1:], parts[0]) / F.lit(float(n_folds)))
+    scored, parts = test, [f"_p{i}" for i in range(n_folds)]
+    for part, (base, iso) in zip(parts, fitted):
+        scored = iso.transform(scored.withColumn("_s", base.predict()), "_s", part)
+    scored = scored.withColumn("p_calibrated", sum(map(F.col, parts[1:]), F.col(parts[0])) / F.lit(float(n_folds)))
     return _finish("calibrate_isotonic", scored, ["PassengerId", "p_calibrated"], "auc",
                    _auc("Survived", "p_calibrated"))
 
@@ -449,6 +481,38 @@ def credit_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_credit_default_job(spark, data_dir).predictions
 
 
+def default_flow(seed: int = SEED) -> Pipeline:
+    """The flow of ``credit_default_job`` as one estimator: codes, filled and flagged numbers,
+    boosted trees. It reads applications with their credit history and gives ``p_default``."""
+    columns = CR.BUREAU_FEATURES + CR.APPLICATION_NUMBERS + APP_CODES
+
+    def assembled(df: DataFrame) -> DataFrame:
+        return models.assemble(df, columns + sorted(c for c in df.columns if c.endswith("_missing")))
+
+    return Pipeline(stages=[
+        flow.Fit(encoders.OrdinalEncoder(CR.APPLICATION_STRINGS, APP_CODES)), flow.Fit(models.MissingFlagger(columns)),
+        flow.Step(assembled), models.boosted_classifier(50, 4, 0.1, seed).setLabelCol("TARGET"),
+        flow.Step(lambda df: df.select("SK_ID_CURR", models.positive_probability().alias("p_default")))])
+
+
+def run_loan_stream_scoring_job(spark, data_dir, seed: int = SEED, out: str | None = None) -> JobResult:
+    """Fit and save the default flow, then score held-out applications as they arrive."""
+    tables = read_tables(spark, data_dir, "applications", "bureau_credits")
+    history = cut_lineage(relational.roll_up(tables["bureau_credits"], "SK_ID_CURR", CR.bureau_aggregates()))
+    train, test = _app_split(tables["applications"], seed)
+    folder = output_dir(spark, "loan_stream_scoring", out)
+    default_flow(seed).fit(cut_lineage(train.join(history, "SK_ID_CURR", "left"))).write().overwrite().save(f"{folder}/flow")
+    test.drop("TARGET").repartition(4).write.parquet(f"{folder}/arriving")
+    scores = score_arrivals(spark, f"{folder}/arriving", test.drop("TARGET").schema, f"{folder}/flow",
+                            lambda batch: batch.join(history, "SK_ID_CURR", "left"), f"{folder}/scores", f"{folder}/progress")
+    return _finish("loan_stream_scoring_job", scores.join(test.select("SK_ID_CURR", "TARGET"), "SK_ID_CURR"),
+                   ["SK_ID_CURR", "p_default"], "auc", _auc("TARGET", "p_default"))
+
+
+def loan_stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_loan_stream_scoring_job(spark, data_dir).predictions
+
+
 # ================================================================ claims
 
 def _claim_split(spark, data_dir, seed):
@@ -628,7 +692,8 @@ def run_product_class_job(spark, data_dir, seed: int = SEED, n_folds: int = 10,
         maps = [models.IsotonicMap.fit(held.withColumn("_y", (F.col("label") == k).cast("double")),
                                        cols[k], "_y") for k in range(PR.N_CLASSES)]
         te, tcols = ovr.raw_columns(test, prefix=f"_f{f}")
-        te = te.withColumns({c: maps[k].column(F.col(c)) for k, c in enumerate(tcols)})
+        for to_share, c in zip(maps, tcols):
+            te = to_share.transform(te, c, c)
         per_fold.append(te.select("id", models.normalised(tcols).alias("_p")))
     stacked = per_fold[0].withColumn("_f", F.lit(0))
     for f, d in enumerate(per_fold[1:], start=1):
@@ -713,6 +778,67 @@ def author_attribution_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_author_attribution_job(spark, data_dir).predictions
 
 
+class TextVectors:
+    """Sparse TF-IDF of a text column as ``features``."""
+
+    def __init__(self, vocabulary: Tfidf):
+        self.vocabulary = vocabulary
+
+    def fit(self, df: DataFrame) -> "TextVectors":
+        return TextVectors(self.vocabulary.fit(df, "text", "id"))
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        return self.vocabulary.vectors(df, "text", "features")
+
+
+def signature_features(df: DataFrame, n_components: int = 100) -> DataFrame:
+    """The signature of each sentence's character 3-grams; sentences without any get zeros."""
+    rows = minhash_table(df, ["id", "author"], "text", "_signature", n_components)
+    known = F.transform("_signature", lambda x: F.coalesce(x, F.lit(0.0)))
+    return rows.withColumn("features", array_to_vector(known)).drop("_signature")
+
+
+def author_flow(encoder, n: int) -> Pipeline:
+    """An encoder and a softmax regression; adds one probability per author."""
+    def numbered(df: DataFrame) -> DataFrame:
+        return df.withColumn("label", F.array_position(F.lit(TX.AUTHORS), F.col("author")) - F.lit(1.0))
+
+    def named(df: DataFrame) -> DataFrame:
+        shares = vector_to_array(F.col("probability"))
+        return df.select("id", "author", *[shares[k].alias(f"p_{a.lower()}") for k, a in enumerate(TX.AUTHORS)])
+    return Pipeline(stages=[encoder, flow.Step(numbered), models.logistic(5.0, n, multinomial=True, max_iter=300, tol=1e-7), flow.Step(named)])
+
+
+def author_log_loss(scored: DataFrame) -> float:
+    own = F.coalesce(*[F.when(F.col("author") == a, F.col(f"p_{a.lower()}")) for a in TX.AUTHORS])
+    return scored.agg(F.avg(-F.ln(F.greatest(own, F.lit(1e-15))))).first()[0]
+
+
+def author_auc(scored: DataFrame) -> float | None:
+    return metrics.macro_auc_value(scored, {a: F.col(f"p_{a.lower()}") for a in TX.AUTHORS}, "author")
+
+
+def author_encoder_choice_job(spark: SparkSession, data_dir: str, seed: int = SEED, out: str | None = None) -> DataFrame:
+    """Word-pair TF-IDF against 3-gram signatures for telling authors apart.
+
+    Each flow, encoder included, is refitted in every fold of the training sentences. The
+    winner's held-out probabilities are written as a table.
+    """
+    train, test = splits.split_frames(read_table(spark, data_dir, "sentences"), "id", TEST_SHARE, seed, stratify="author")
+    n = train.count()
+    flows = {"word_pair": author_flow(flow.Fit(TextVectors(Tfidf(5000, sublinear=True, ngrams=True))), n),
+             "signature": author_flow(flow.Step(signature_features), n)}
+    ranking, winner = flow.choose_flow(flows, train, "id", author_log_loss, 5, seed + 1, "author", largest=False)
+    rows = []
+    for rank, (name, loss) in enumerate(ranking, 1):
+        model = winner if rank == 1 else flows[name].fit(train)
+        scored = cut_lineage(model.transform(test))
+        if rank == 1:
+            scored.drop("author").write.parquet(f"{output_dir(spark, 'author_encoder_choice', out)}/held_out")
+        rows.append((name, loss, author_auc(scored), rank))
+    return spark.createDataFrame(rows, "encoder string, cv_log_loss double, holdout_auc double, rank int")
+
+
 # ================================================================ transactions
 
 def run_txn_selection_job(spark, data_dir, seed: int = SEED, k: int = 50) -> JobResult:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,11 +82,11 @@ def concat_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 class PassengerColumnTransform:
     """Numeric branch (median fill, then standardise the filled column) and categorical
-    branch (mode fill, then one-hot of sorted levels); other columns are dropped."""
+    branch (mode fill, then one-hot of sorted levels); columns outside ``keep`` are dropped."""
 
     def __init__(self, numeric=("Age", "SibSp", "Parch", "Fare"), categorical=("Embarked", "Pclass"),
-                 id_col: str = "PassengerId"):
-        self.numeric, self.categorical, self.id_col = list(numeric), list(categorical), id_col
+                 id_col: str = "PassengerId", keep: Sequence[str] = ()):
+        self.numeric, self.categorical, self.id_col, self.keep = list(numeric), list(categorical), id_col, list(keep)
 
     def fit(self, df: DataFrame) -> "PassengerColumnTransform":
         self.median = encoders.MedianImputer(self.numeric).fit(df)
@@ -101,7 +103,7 @@ class PassengerColumnTransform:
         num = self.scaler.transform(self.median.transform(df))
         num = num.withColumns({f"num__{c}": F.col(c) for c in self.numeric})
         cat = self.onehot.transform(self.mode.transform(num))
-        return cat.select(self.id_col, *self.output_columns())
+        return cat.select(self.id_col, *[c for c in self.keep if c in df.columns], *self.output_columns())
 
 
 def column_transform(spark: SparkSession, data_dir: str) -> DataFrame:

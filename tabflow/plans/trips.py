@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions import geo
 from tabflow.functions.hashing import row_hash_sql
+from tabflow.functions.numeric import floor_at, nan_to_null
 from tabflow.operators import linear, metrics, splits
 from tabflow.plans import rides as R
 from tabflow.session import output_dir
@@ -144,7 +145,6 @@ def _rule(rule: tuple[float, float]) -> F.Column:
 def fare_scorer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fixed formula p = 2.5 + 1.55 km on clean rides: r2, mse, rmse, mae, and r2 on
     the log scale (ln(1 + max(p, 0)) against ln(1 + y)); one aggregation pass."""
-    from tabflow.functions.numeric import floor_at
 
     df = _clean_with_distance(spark, data_dir).withColumn("_p", _rule(FARE_RULE_A))
     y, p = F.col("fare_amount"), F.col("_p")
@@ -161,7 +161,8 @@ def fare_scorer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_verdict(metric_a: F.Column, metric_b: F.Column) -> dict[str, F.Column]:
     """delta = b - a; tol = max(0.02, 0.03 |a|) with a the original; passed when
-    |delta| <= tol; a missing metric fails."""
+    |delta| <= tol; a metric that is missing or NaN fails."""
+    metric_a, metric_b = nan_to_null(metric_a), nan_to_null(metric_b)
     delta = metric_b - metric_a
     tol = F.greatest(F.lit(0.02), F.lit(0.03) * F.abs(metric_a))
     passed = F.coalesce(F.abs(delta) <= tol, F.lit(False))

@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import json
+import math
+import re
+
+from pyspark.sql import functions as F
+
 from tabflow.operators import runs
 from tabflow.plans import rides
 from tabflow.plans import runs as plans
+from tabflow.plans.trips import parity_verdict
 
 
 def test_last_json_line_wins(spark):
@@ -16,6 +23,54 @@ def test_last_json_line_wins(spark):
     assert [(r.original_metric, r.converted_metric) for r in found] == [(3.0, 4.0), (None, None), (None, None)]
 
 
+def plain_reading(log):
+    """The last complete metrics line, read by Python's own JSON parser."""
+    found = None
+    for line in re.split("\r?\n", log or ""):
+        if line.strip().startswith("{") and "original_metric" in line:
+            try:
+                found = json.loads(line)
+            except ValueError:
+                pass
+    return found
+
+
+def test_broken_and_odd_metric_lines(spark):
+    # Made-up log lines for the test.
+    good = '{"original_metric": 0.5, "converted_metric": 0.4}'
+    logs = [good + '\n{"original_metric": 0.9, "conv', good + "\nError: {", '\t {"original_metric": NaN, "converted_metric": 1e3} ',
+            good + '\n{"step": 3}', '{"original_metric": null}', good + '\n' + good + ' {"x": 1}', '{"note": "original_metric"}',
+            '{"original_metric": 0.1, "more": {"a": [1, NaN, 2]}}', '{"original_metric": "0.5", "converted_metric": 1}', "", None]
+    found = runs.last_json_metrics(spark.createDataFrame([(i, x) for i, x in enumerate(logs)], "i int, log string"), "log").collect()
+    for r in found:
+        want = plain_reading(r.log)
+        number = lambda v: v if isinstance(v, (int, float)) and math.isfinite(v) else None
+        assert r.has_metrics == (want is not None), r
+        assert (r.original_metric, r.converted_metric) == tuple(number((want or {}).get(k)) for k in ("original_metric", "converted_metric")), r
+
+
+def test_every_verdict_matches_a_plain_reading(spark, sf01):
+    told = {r.run_id: r for r in spark.read.parquet(f"{sf01}/runs.parquet").collect()}
+    judged = plans.run_verdict_job(spark, sf01).collect()
+    assert len(judged) == len(told)
+    for r in judged:
+        run = told[r.run_id]
+        read = plain_reading(run.log)
+        if run.exit_code is None or run.exit_code or read is None:
+            assert r.status == ("TIMEOUT" if run.exit_code is None else "FAIL")
+            assert {r.original_metric, r.converted_metric, r.delta, r.tol} == {None}
+            continue
+        a, b = (read.get(k) if read.get(k) is not None and math.isfinite(read[k]) else None for k in ("original_metric", "converted_metric"))
+        assert (r.original_metric, r.converted_metric) == (a, b)
+        kept = None not in (a, b) and abs(a - b) <= max(0.02, 0.03 * abs(a))
+        assert r.status == ("Pass" if kept else "Fail")
+
+
+def test_nan_scores_never_pass(spark):
+    rows = spark.createDataFrame([(math.nan, 0.5), (0.5, math.nan), (0.5, 0.5)], "a double, b double")
+    assert [r[0] for r in rows.select(parity_verdict(F.col("a"), F.col("b"))["passed"]).collect()] == [False, False, True]
+
+
 def test_scorecard_counts_every_run_once(spark, sf01):
     table = spark.read.parquet(f"{sf01}/runs.parquet")
     card = plans.run_scorecard(spark, sf01).collect()
