@@ -77,6 +77,7 @@ def finder(items: pa.Table, size: int, coverage: float):
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
             text = split_words(piece["text"], SEPARATORS, lower=True)
+            sizes = np.diff(text.first)
             rows, found, shares = [], [], []
             for n in seeds:
                 row, item, here, there = matches(text, n)
@@ -84,7 +85,8 @@ def finder(items: pa.Table, size: int, coverage: float):
                 row, item, here, there = (x[order] for x in (row, item, here, there))
                 cuts = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
                 for i, j in zip([0, *cuts], [*cuts, len(row)]):
-                    if j > i and (j - i) * n >= coverage * lengths[item[i]]:
+                    # A few common words say nothing in a longer text.
+                    if j > i and (n == size or sizes[row[i]] <= 2 * n) and (j - i) * n >= coverage * lengths[item[i]]:
                         share = tile(here[i:j], there[i:j], n) / lengths[item[i]]
                         if share >= coverage:
                             rows.append(row[i])
@@ -100,8 +102,9 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, size: int = TILE
                          coverage: float = COVERAGE) -> DataFrame:
     """(doc_id, item_id, coverage) where a document holds at least ``coverage`` of an item.
 
-    Case and punctuation are ignored. Items without words, null texts and empty tables
-    match nothing. The benchmark is cut into blocks of bounded size, each compared with all
+    The case of A-Z and ASCII punctuation are ignored. An item of fewer than ``size`` words is
+    found only in texts of at most twice its length. Items without words, null texts and empty
+    tables match nothing. The benchmark is cut into blocks of bounded size, each compared with all
     documents.
     """
     n_blocks = max(1, math.ceil(text_bytes(benchmark) / BLOCK_BYTES))

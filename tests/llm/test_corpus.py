@@ -111,6 +111,13 @@ def test_benchmark_text_in_another_order(spark):
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found.collect()) == [(1, 7, 1.0), (5, 9, 1.0)]
 
 
+def test_short_benchmark_texts_leave_longer_documents_alone(spark):
+    docs = [(i, f"the answer number {i} is in a longer text") for i in range(20)] + [(50, "Answer!"), (51, None)]
+    bench = spark.createDataFrame([(1, "answer"), (2, "the answer")], "item_id long, text string")
+    found = contamination.find_benchmark_texts(spark.createDataFrame(docs, "doc_id long, text string"), bench)
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(50, 1)]
+
+
 def test_phrases_match_a_plain_search():
     sample = "abracadabra banana cabana"
     parser = language.Parser({"x": sample})
