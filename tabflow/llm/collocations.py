@@ -29,7 +29,7 @@ LEAST, TOP, COVERED = 30, 2000, 80
 UNKNOWN = "und"
 #: A phrase is stored as the hashes of its words, one after the other.
 WORD = 8
-PIECE_BYTES = 3 << 20
+PIECE_BYTES = 2 << 20
 FILTER_BITS = 1 << 29
 COUNTS = "lang string, phrase binary, words string, n long"
 
@@ -96,7 +96,10 @@ def occurrences(docs: DataFrame, choose: Callable[[np.ndarray, np.ndarray], Iter
                      spelled(raw, text, at) if named else pa.nulls(len(at), pa.string()), pa.array(times)],
                     names=["lang", "phrase", "words", "n"])
     texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), "text")
-    return texts.mapInArrow(read_texts, COUNTS).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
+    # Tasks have counted already, and most phrases are rare: they are dealt out before they are
+    # added up, which needs far less memory than another table of all phrases in every task.
+    return (texts.mapInArrow(read_texts, COUNTS).repartition("phrase")
+            .groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")))
 
 
 def spelled(raw: np.ndarray, text: Words, at: np.ndarray) -> pa.Array:
