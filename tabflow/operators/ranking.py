@@ -65,6 +65,41 @@ def add_hash_rank(df: DataFrame, hash_col: str, tiebreak: str, by: Sequence[str]
             .drop("_bucket", "_off"))
 
 
+def rows_at_ranks(df: DataFrame, hash_col: str, tiebreak: str, ranks: dict, by: str | None = None,
+                  n_rows: int | None = None, rows_per_bucket: int = ROWS_PER_BUCKET) -> dict:
+    """(hash, tiebreak) of the rows at the given 0-based ranks, as {group: {rank: (hash, tiebreak)}}.
+
+    ``ranks`` maps each value of ``by`` (None: the one group of all rows) to its ranks. Rows
+    are counted per bucket of the hash, and only those in a bucket that holds a wanted rank
+    are sorted, so one pair of values per rank and no full row leaves its task.
+    """
+    bits = _bucket_bits(df.count() if n_rows is None else n_rows, rows_per_bucket)
+    bucket = F.shiftright(F.col(hash_col), HASH_BITS - bits) if bits else F.lit(0).cast("bigint")
+    group = F.col(by) if by else F.lit(None).cast("int")
+    rows = df.select(group.alias("_group"), F.col(hash_col).alias("_h"), F.col(tiebreak).alias("_id"),
+                     bucket.alias("_bucket"))
+    up_to = Window.partitionBy("_group").orderBy("_bucket")
+    counts = (rows.groupBy("_group", "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+              .withColumn("_off", F.sum("_n").over(up_to) - F.col("_n")))
+    if by:
+        wanted = df.sparkSession.createDataFrame(
+            list(ranks.items()), f"_of {df.schema[by].dataType.simpleString()}, _ranks array<long>")
+        counts = counts.join(F.broadcast(wanted), F.col("_group").eqNullSafe(F.col("_of"))).drop("_of")
+    else:
+        counts = counts.withColumn("_ranks", F.array(*[F.lit(r).cast("long") for r in ranks[None]]))
+    inside = F.filter("_ranks", lambda r: (r >= F.col("_off")) & (r < F.col("_off") + F.col("_n")))
+    holding = (counts.select(F.col("_group").alias("_of"), F.col("_bucket").alias("_in"), "_off", inside.alias("_ranks"))
+               .where(F.size("_ranks") > 0))  # at most one row per wanted rank
+    near = rows.join(F.broadcast(holding), (F.col("_bucket") == F.col("_in")) & F.col("_group").eqNullSafe(F.col("_of")))
+    order = Window.partitionBy("_group", "_bucket").orderBy("_h", "_id")
+    found = (near.withColumn("_rank", F.col("_off") + F.row_number().over(order) - 1)
+             .where(F.array_contains("_ranks", F.col("_rank"))).select("_group", "_rank", "_h", "_id").collect())
+    out: dict = {g: {} for g in ranks}
+    for r in found:
+        out[r["_group"]][r["_rank"]] = (r["_h"], r["_id"])
+    return out
+
+
 def add_exclusive_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str],
                        by: Sequence[str] = (), n_rows: int | None = None,
                        rows_per_bucket: int = ROWS_PER_BUCKET,

@@ -51,6 +51,31 @@ def test_stratified_holdout_is_exact_and_partition_independent(spark):
         assert abs(t_c - 0.2 * n_c) < 1
 
 
+def test_rows_at_ranks_match_a_full_sort(spark):
+    df = spark.range(0, 700).select(
+        "id", F.when(F.col("id") % 9 > 0, F.col("id") % 3).alias("g"), row_hash(1, "id").alias("_h"))
+    rows = df.collect()
+    ranks = {g: [0, 17, sum(r["g"] == g for r in rows) - 1] for g in (0, 1, 2, None)}
+    found = ranking.rows_at_ranks(df, "_h", "id", ranks, by="g", rows_per_bucket=40)
+    for g, places in ranks.items():
+        ordered = sorted((r["_h"], r["id"]) for r in rows if r["g"] == g)
+        assert found[g] == {p: ordered[p] for p in places}
+    everyone = sorted((r["_h"], r["id"]) for r in rows)
+    assert ranking.rows_at_ranks(df, "_h", "id", {None: [350]}, rows_per_bucket=40) == {None: {350: everyone[350]}}
+
+
+def test_splits_shuffle_no_rows_and_keep_repeated_ids_together(spark):
+    df = spark.range(0, 300).select((F.col("id") % 150).alias("id"), (F.col("id") % 2).alias("y"))
+    df = df.union(spark.sql("SELECT CAST(NULL AS BIGINT), CAST(NULL AS BIGINT)"))
+    for parted in (splits.assign_holdout(df, "id", 0.3, 3), splits.assign_holdout(df, "id", 0.3, 3, stratify="y"),
+                   splits.assign_folds(df, "id", 4, 3, stratify="y")):
+        assert parted.count() == 301
+        assert parted.distinct().count() == 151
+        assert "hashpartitioning" not in parted._jdf.queryExecution().toString()
+    empty = splits.assign_holdout(df.where("id < 0"), "id", 0.3)
+    assert empty.count() == 0 and splits.assign_folds(df.where("id < 0"), "id", 3, stratify="y").count() == 0
+
+
 def test_folds_balanced_within_class(spark):
     df = spark.range(0, 203).withColumn("y", (F.col("id") % 4 == 0).cast("int"))
     rows = splits.assign_folds(df, "id", 5, 1, stratify="y").collect()
