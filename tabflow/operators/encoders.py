@@ -12,15 +12,19 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import StringIndexer
+from pyspark.ml.feature import OneHotEncoder as MLOneHotEncoder
+from pyspark.ml.feature import OneHotEncoderModel, StringIndexer, StringIndexerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tabflow.operators.ranking import add_exclusive_sums
+from tabflow.operators.ranking import add_exclusive_sums, number_in_order
 from tabflow.operators.relational import join_lookup
+from tabflow.session import cut_lineage
 
 MAX_ONE_HOT_LEVELS = 10_000
+#: Levels of a column that may pass through the driver.
+MAX_INDEXED_LEVELS = 50_000
 
 
 def _long_form(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
@@ -224,61 +228,101 @@ class OneHotEncoder:
             rows = (df.select(c).filter(F.col(c).isNotNull()).distinct()
                     .limit(self.max_levels + 1).collect())
             if len(rows) > self.max_levels:
-                raise ValueError(f"{c} has more than {self.max_levels} levels for one-hot")
+                raise ValueError(f"{c} has more than {self.max_levels} levels for one column each; use OneHotVectorEncoder")
             levels[c] = sorted(r[0] for r in rows)
         return OneHotModel(levels, self.prefix)
 
 
 class OrdinalModel:
-    """Codes from a fitted StringIndexer, with unseen values and nulls mapped to -1."""
+    """Codes of fitted levels; unseen values and nulls get -1.
 
-    def __init__(self, indexer_model, cols: Sequence[str], out_cols: Sequence[str]):
-        self.model, self.cols, self.out_cols = indexer_model, list(cols), list(out_cols)
+    Columns with few levels use a fitted ``StringIndexerModel``, those with many a table of
+    ``level`` and ``code`` each.
+    """
 
-    def transform(self, df: DataFrame) -> DataFrame:
-        tmp = [f"_idx_{c}" for c in self.cols]
-        indexed = self.model.transform(df)
-        n_levels = [len(lv) for lv in self.model.labelsArray]
-        return indexed.withColumns({
-            out: F.when(F.col(t) >= F.lit(float(n)), F.lit(-1)).otherwise(F.col(t).cast("int"))
-            for out, t, n in zip(self.out_cols, tmp, n_levels)}).drop(*tmp)
+    def __init__(self, indexer: StringIndexerModel | None, out_cols: dict[str, str],
+                 tables: dict[str, DataFrame], table_sizes: dict[str, int]):
+        self.indexer, self.out_cols, self.tables, self.table_sizes = indexer, out_cols, tables, table_sizes
 
     @property
-    def levels(self) -> dict[str, list[str]]:
-        return dict(zip(self.cols, self.model.labelsArray))
+    def n_levels(self) -> dict[str, int]:
+        indexed = self.indexer.labelsArray if self.indexer else []
+        few = [c for c in self.out_cols if c not in self.tables]
+        return {**{c: len(labels) for c, labels in zip(few, indexed)}, **self.table_sizes}
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
+    def transform(self, df: DataFrame) -> DataFrame:
+        sizes, coded = self.n_levels, df
+        few = [c for c in self.out_cols if c not in self.tables]
+        if few:
+            texts = df.withColumns({f"_text_{c}": F.col(c).cast("string") for c in few})
+            coded = self.indexer.transform(texts).withColumns({
+                self.out_cols[c]: F.when(F.col(f"_idx_{c}") < sizes[c], F.col(f"_idx_{c}").cast("int")).otherwise(-1)
+                for c in few}).drop(*[f"_{kind}_{c}" for c in few for kind in ("text", "idx")])
+        for c, levels in self.tables.items():
+            known = levels.select(F.col("level").alias("_level"), F.col("code").alias("_code"))
+            coded = (coded.join(known, F.col(c).cast("string") == F.col("_level"), "left")
+                     .withColumn(self.out_cols[c], F.coalesce("_code", F.lit(-1))).drop("_level", "_code"))
+        return coded
 
 
 class OrdinalEncoder:
     """Code each column by the 0-based position of its value among the distinct fitted
     values in code-point order; unseen values and nulls give -1.
 
-    MLlib's ``StringIndexer`` (alphabetical order) learns all columns in one pass and
-    applies a hash lookup per value.
+    MLlib's ``StringIndexer`` learns all columns with up to ``max_indexed`` levels in one
+    pass and applies a hash lookup per value. Its levels pass through the driver, so
+    columns with more keep theirs in a table that is numbered and joined in parallel.
     """
 
-    def __init__(self, cols: Sequence[str], out_cols: Sequence[str] | None = None):
-        self.cols = list(cols)
+    def __init__(self, cols: Sequence[str], out_cols: Sequence[str] | None = None,
+                 max_indexed: int = MAX_INDEXED_LEVELS):
+        self.cols, self.max_indexed = list(cols), max_indexed
         self.out_cols = list(out_cols or [f"{c}_code" for c in self.cols])
 
     def fit(self, df: DataFrame) -> OrdinalModel:
-        strs = df.select(*[F.col(c).cast("string").alias(c) for c in self.cols])
-        indexer = StringIndexer(inputCols=self.cols, outputCols=[f"_idx_{c}" for c in self.cols],
-                                stringOrderType="alphabetAsc", handleInvalid="keep")
-        model = indexer.fit(strs)
-        return _CastingOrdinalModel(model, self.cols, self.out_cols)
+        counts = _long_form(df, self.cols, "string").groupBy("column").agg(F.approx_count_distinct("value").alias("n"))
+        many = [r["column"] for r in counts.where(F.col("n") > self.max_indexed).collect()]
+        few = [c for c in self.cols if c not in many]
+        indexer = None
+        if few:
+            indexer = StringIndexer(inputCols=[f"_text_{c}" for c in few], outputCols=[f"_idx_{c}" for c in few],
+                                    stringOrderType="alphabetAsc", handleInvalid="keep") \
+                .fit(df.select(*[F.col(c).cast("string").alias(f"_text_{c}") for c in few]))
+        tables, sizes = {}, {}
+        if many:
+            levels = cut_lineage(number_in_order(_long_form(df, many, "string").distinct(), "column", "value", "code"))
+            sizes = {r["column"]: r["count"] for r in levels.groupBy("column").count().collect()}
+            tables = {c: levels.where(F.col("column") == c).select(F.col("value").alias("level"), F.col("code").cast("int"))
+                      for c in many}
+        return OrdinalModel(indexer, dict(zip(self.cols, self.out_cols)), tables, sizes)
+
+
+class OneHotVectorModel:
+    def __init__(self, codes: OrdinalModel, vectors: OneHotEncoderModel):
+        self.codes, self.vectors = codes, vectors
 
-
-class _CastingOrdinalModel(OrdinalModel):
     def transform(self, df: DataFrame) -> DataFrame:
-        originals = {c: df.schema[c].dataType for c in self.cols}
-        cast = df.withColumns({c: F.col(c).cast("string") for c in self.cols
-                               if not isinstance(originals[c], T.StringType)})
-        out = super().transform(cast)
-        return out.withColumns({c: F.col(c).cast(originals[c]) for c in self.cols
-                                if not isinstance(originals[c], T.StringType)})
+        outs = list(self.codes.out_cols.values())
+        known = {self.codes.out_cols[c]: n for c, n in self.codes.n_levels.items()}
+        coded = self.codes.transform(df).withColumns({o: F.when(F.col(o) < 0, known[o]).otherwise(F.col(o)) for o in outs})
+        return self.vectors.transform(coded).drop(*outs)
+
+
+class OneHotVectorEncoder:
+    """One sparse 0/1 vector per column with a place for each sorted level, however many.
+
+    Nulls and unseen levels give a vector of zeros.
+    """
+
+    def __init__(self, cols: Sequence[str], out_cols: Sequence[str], max_indexed: int = MAX_INDEXED_LEVELS):
+        self.cols, self.out_cols, self.max_indexed = list(cols), list(out_cols), max_indexed
+
+    def fit(self, df: DataFrame) -> OneHotVectorModel:
+        places = [f"_place_{c}" for c in self.cols]
+        codes = OrdinalEncoder(self.cols, places, self.max_indexed).fit(df)
+        # The encoder learns a vector's length from the highest place; the last one stands for no level.
+        ends = df.sparkSession.range(1).select(*[F.lit(codes.n_levels[c]).cast("double").alias(p) for c, p in zip(self.cols, places)])
+        return OneHotVectorModel(codes, MLOneHotEncoder(inputCols=places, outputCols=self.out_cols, dropLast=True).fit(ends))
 
 
 def category_codes(df: DataFrame, cols: Sequence[str], out_cols: Sequence[str]) -> DataFrame:

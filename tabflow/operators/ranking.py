@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import HASH_BITS
+from tabflow.session import cut_lineage
 
 ROWS_PER_BUCKET = 1 << 20
 MAX_BUCKET_BITS = 24
@@ -137,3 +138,22 @@ def add_exclusive_sums(df: DataFrame, order_col: str, sum_cols: Sequence[str],
         out = out.withColumn(f"{prefix}{c}",
                              F.col(f"_off_{c}") + F.coalesce(F.sum(c).over(w), F.lit(0)))
     return out.drop("_bucket", *[f"_off_{c}" for c in sum_cols])
+
+
+def number_in_order(df: DataFrame, by: str, value: str, out: str) -> DataFrame:
+    """Number the rows of each ``by`` group from 0 in the order of ``value``, of any sortable type.
+
+    Rows are sorted across tasks; a row's number is its place in its task plus the rows of
+    its group in the tasks before. ``by`` should have no nulls.
+    """
+    in_task = 33  # Bits that monotonically_increasing_id leaves for places within a task.
+    placed = cut_lineage(df.repartitionByRange(by, value).sortWithinPartitions(by, value)
+                         .withColumn("_at", F.monotonically_increasing_id())
+                         .withColumn("_task", F.shiftright("_at", in_task)))
+    earlier = Window.partitionBy(by).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(by, "_task").agg(F.count(F.lit(1)).alias("_n"), F.min("_at").alias("_first"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    # At most a row per task and group.
+    return (placed.join(F.broadcast(starts), [by, "_task"])
+            .withColumn(out, F.col("_at") - F.col("_first") + F.col("_before"))
+            .drop("_at", "_task", "_first", "_before"))

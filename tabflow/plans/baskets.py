@@ -136,20 +136,20 @@ def category_fuzzy_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def string_encode(spark: SparkSession, data_dir: str, n_components: int = 5,
-                  vocab_size: int = 2000) -> DataFrame:
+                  width: int = 1024) -> DataFrame:
     """Dense components of character 3-gram TF-IDF for each distinct product category
-    text: CountVectorizer (capped vocabulary), IDF, L2 normalisation, then PCA.
+    text: every gram hashed to one of ``width`` places, IDF, L2 normalisation, then PCA.
 
     Similar spellings of one category land close together."""
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import IDF, PCA, CountVectorizer, Normalizer
+    from pyspark.ml.feature import IDF, PCA, HashingTF, Normalizer
     from pyspark.ml.functions import vector_to_array
 
     texts = read_table(spark, data_dir, "basket_products").select("product_category") \
         .filter(F.col("product_category").isNotNull()).distinct() \
         .withColumn("_grams", char_grams(F.lower("product_category"), 3))
     pipe = Pipeline(stages=[
-        CountVectorizer(inputCol="_grams", outputCol="_tf", vocabSize=vocab_size),
+        HashingTF(inputCol="_grams", outputCol="_tf", numFeatures=width),
         IDF(inputCol="_tf", outputCol="_tfidf"),
         Normalizer(inputCol="_tfidf", outputCol="_unit"),
         PCA(k=n_components, inputCol="_unit", outputCol="_pc")])

@@ -51,8 +51,11 @@ class JobResult:
 
 
 def _finish(name: str, scored: DataFrame, out_cols: list[str], metric: str, fn) -> JobResult:
-    """Checkpoint the scored hold-out, compute its metric, and keep the output columns."""
-    scored = cut_lineage(scored)
+    """Write the scored hold-out as a table, compute its metric, and keep the output columns."""
+    path = f"{output_dir(scored.sparkSession, name)}/predictions"
+    scored.write.parquet(path)
+    log.info("%s predictions written to %s", name, path)
+    scored = scored.sparkSession.read.schema(scored.schema).parquet(path)
     value = fn(scored)
     log.info("%s held-out %s = %s", name, metric, value)
     return JobResult(scored.select(*out_cols), {metric: value})

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tabflow.session import shared_root
-from tabflow.sources.tables import SCHEMAS
+from tabflow.sources.tables import SCHEMAS, table_path
 
 N_BUCKETS = 64
 RIDE_COLUMNS = [f.name for f in SCHEMAS["trips"].fields]
@@ -64,12 +64,19 @@ def stream_distinct_rides(spark: SparkSession, source_dir: str, target: str, che
 
 
 def trip_stream_dedup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Stream the rides table of ``data_dir`` into a distinct-ride table; the output and
-    progress folders are keyed by the source, so reruns resume instead of re-adding."""
-    key = hashlib.md5(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    """Stream the rides table of ``data_dir`` into a distinct-ride table.
+
+    Output and progress folders are named by the source and the times and sizes of its
+    files: reruns resume instead of adding rides again, and a replaced table starts anew.
+    """
+    source = table_path(data_dir, "trips")
+    files = spark.read.schema(SCHEMAS["trips"]).parquet(source).select(
+        "_metadata.file_name", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time").alias("time"))
+    seen = files.distinct().agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    key = hashlib.md5(f"{data_dir.rstrip('/')}:{seen}".encode()).hexdigest()[:12]
     base = f"{out or shared_root(spark) + '/tabflow/trip_stream_dedup'}/{key}"
-    return stream_distinct_rides(spark, data_dir, f"{base}/rides", f"{base}/progress",
-                                 file_glob="trips.parquet")
+    # A pattern, since a stream takes a plain path for a folder, and the table may be one file.
+    return stream_distinct_rides(spark, f"{data_dir.rstrip('/')}/{{trips.parquet}}", f"{base}/rides", f"{base}/progress")
 
 
 DISTINCT_RIDES_SQL = "SELECT DISTINCT * FROM trips"

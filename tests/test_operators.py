@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.operators import columns, encoders, linear, metrics, ranking, relational, splits
 from tabflow.operators.relational import AggJoiner
+from tabflow.operators.selection import anova_f
 from tabflow.operators.text_features import minhash_signature, minhash_table
 from tabflow.plans.baskets import fuzzy_match
 from tabflow.sources import csv as csv_io
@@ -387,3 +388,41 @@ def test_table_vectorizer_routes_columns_and_keeps_rows(spark):
     assert got[3]["x"] == 4.5                      # median of 1, 2, 4..8 and the repeated 1
     assert (got[4]["small_a"], got[4]["small_b"]) == (0, 0)
     assert all(0.0 <= got[5][f"wide_mh{j}"] < 1.0 for j in range(4))
+
+
+def test_levels_beyond_the_driver_limit_get_the_same_codes(spark):
+    fit = spark.range(0, 900).select(F.sha1(F.col("id").cast("string")).alias("many"), (F.col("id") % 4).alias("few"))
+    new = fit.union(spark.createDataFrame([("unseen", 9), (None, None)], "many string, few long"))
+    tables = encoders.OrdinalEncoder(["many", "few"], max_indexed=100).fit(fit)
+    assert list(tables.tables) == ["many"] and tables.n_levels == {"many": 900, "few": 4}
+    indexed = encoders.OrdinalEncoder(["many", "few"]).fit(fit)
+    assert not indexed.tables
+    columns = ["many", "few", "many_code", "few_code"]
+    order = lambda r: (r["many"] or "", r["few"] or -1)
+    got, want = (sorted(m.transform(new).select(columns).collect(), key=order) for m in (tables, indexed))
+    assert got == want
+    assert sorted(r["many_code"] for r in got) == [-1, -1, *range(900)]
+
+
+def test_one_hot_vectors_have_a_place_for_every_level(spark):
+    levels = 120_000
+    fit = spark.range(0, levels).select(F.format_string("%06d", "id").alias("c"))
+    model = encoders.OneHotVectorEncoder(["c"], ["v"]).fit(fit)
+    assert list(model.codes.tables) == ["c"]  # these levels never reach the driver
+    new = spark.createDataFrame([("000007",), ("119999",), ("unseen",), (None,)], "c string")
+    places = {r["c"]: (r["v"].size, list(r["v"].indices)) for r in model.transform(new).collect()}
+    assert places == {"000007": (levels, [7]), "119999": (levels, [119999]), "unseen": (levels, []), None: (levels, [])}
+
+
+def test_anova_f_with_large_means_and_missing_values(spark):
+    values = np.random.default_rng(4).normal(size=(60, 2)) + [1e9, 0]
+    rows = [(i % 3, float(a) + i % 3, float(b) if i % 7 else None) for i, (a, b) in enumerate(values)]
+    found = anova_f(spark.createDataFrame(rows, "y int, a double, b double"), ["a", "b"], "y")
+    for column, name in ((1, "a"), (2, "b")):
+        groups = [np.array([r[column] for r in rows if r[0] == k and r[column] is not None]) for k in range(3)]
+        everyone = np.concatenate(groups)
+        between = sum(len(g) * (g.mean() - everyone.mean()) ** 2 for g in groups) / 2
+        within = sum(((g - g.mean()) ** 2).sum() for g in groups) / (len(everyone) - 3)
+        assert found[name] == pytest.approx(between / within, rel=1e-6)
+    constant = spark.createDataFrame([(0, 1.0), (1, 1.0), (1, 1.0)], "y int, a double")
+    assert anova_f(constant, ["a"], "y") == {"a": None}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabflow.sources.tables import SCHEMAS, table_path
-from tabflow.streaming.dedup import RIDE_COLUMNS, stream_distinct_rides
+from tabflow.streaming.dedup import RIDE_COLUMNS, stream_distinct_rides, trip_stream_dedup
 
 
 def test_stream_equals_batch_distinct_and_survives_restart(spark, odd, tmp_path):
@@ -38,3 +38,17 @@ def test_stream_restarts_after_an_interrupted_first_write(spark, odd, tmp_path):
     (tmp_path / "rides" / "_temporary" / "0").mkdir(parents=True)
     got = stream_distinct_rides(spark, str(tmp_path / "src"), str(tmp_path / "rides"), str(tmp_path / "progress"))
     assert got.count() == rides.select("trip_id").distinct().count()
+
+
+def test_replaced_source_is_read_again(spark, tmp_path):
+    def write(n: int) -> None:
+        columns = [(F.col("id") if f.name == "trip_id" else F.lit(None)).cast(f.dataType).alias(f.name)
+                   for f in SCHEMAS["trips"].fields]
+        spark.range(n).select(*columns).coalesce(1).write.mode("overwrite").parquet(f"{tmp_path}/tables/trips.parquet")
+
+    def stream() -> int:
+        return trip_stream_dedup(spark, f"{tmp_path}/tables", f"{tmp_path}/out").count()
+    write(5)
+    assert stream() == stream() == 5
+    write(12)
+    assert stream() == 12
