@@ -2,6 +2,9 @@
 
 Each stage takes (spark, documents, data_dir) and returns the documents it keeps; ``run``
 writes the result of each stage as a table and reads it back for the next one.
+
+Documents may have any further columns. One named ``row_key`` is dropped; those named like a column that a stage
+adds (``position``; ``size``, ``text_crc32``, ``home``, ``shard``, ``slot``) are replaced.
 """
 
 from __future__ import annotations
@@ -10,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.llm import contamination, language, mixing, near, sharding
-from tabflow.llm.tables import read, store
+from tabflow.llm.tables import listing_stored, read, remove_stored, store
 
 SHARDS = 16
 #: Column that tells rows apart, since ids may be missing or repeated. The first stage adds it.
@@ -64,7 +67,8 @@ def assign_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     """Give each row its shard and its place there; places follow the training order."""
     rows = sharding.with_size_and_checksum(docs).select(ROW, "doc_id", "position", "size", "text_crc32")
     placed = sharding.order_slots(store(sharding.assign_shards(rows, SHARDS)), "position", ["doc_id", ROW])
-    return docs.join(placed.drop("doc_id"), [ROW, "position"]).drop(ROW)
+    added = [c for c in placed.columns if c not in (ROW, "doc_id", "position")]
+    return docs.drop(*added).join(placed.drop("doc_id"), [ROW, "position"]).drop(ROW)
 
 
 STAGES = [
@@ -77,8 +81,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table of ``data_dir``."""
-    docs = read(spark, data_dir)
+    """All stages over the ``documents`` table of ``data_dir``.
+
+    What a stage has stored is deleted once the next stage has been written; the last
+    stage's table stays.
+    """
+    docs, input_table = read(spark, data_dir), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, data_dir))
+        with listing_stored() as made:
+            docs = store(stage(spark, docs, data_dir))
+        *used, result = made
+        remove_stored(spark, [*used, *input_table])
+        input_table = [result]
     return docs

@@ -71,8 +71,10 @@ def assign_shards(docs: DataFrame, n_shards: int, key: str = "doc_id", tiebreak:
     """Add ``home`` (the shard that owns the key), ``shard`` and ``slot`` (gapless from 0).
 
     Rows with a null key are placed by ``tiebreak``; repeated keys share a ring point and
-    may part where a shard is full. An empty table gives an empty result.
+    may part where a shard is full. Columns that are named like an added one are replaced.
+    An empty table gives an empty result.
     """
+    docs = docs.drop("home", "shard", "slot")
     points = ring_points(n_shards, virtual_nodes)
     owners = [s for _, s in points] + [points[0][1]]  # past the last point the ring starts again
     splits = [-1.0, *(float(p) + 0.5 for p, _ in points), float(RING) + 1]

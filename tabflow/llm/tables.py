@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +42,10 @@ def with_id_range(docs: DataFrame, n_ranges: int, out: str = "_range",
             .withColumn(out, F.col("_cut").cast("int")).drop("_key", "_cut"))
 
 
+#: Folders of the stored tables, for callers that can tell when a table has served its purpose.
+_listening: ContextVar[list[str] | None] = ContextVar("stored_tables", default=None)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new table in the cluster's shared folder and read it back.
 
@@ -47,4 +54,25 @@ def store(df: DataFrame) -> DataFrame:
     """
     path = f"{shared_root(df.sparkSession)}/tabflow/llm/{unique_suffix()}"
     df.write.parquet(path)
+    made = _listening.get()
+    if made is not None:
+        made.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def listing_stored() -> Iterator[list[str]]:
+    """List the folders of the tables that ``store`` writes inside the block, in order."""
+    made: list[str] = []
+    token = _listening.set(made)
+    try:
+        yield made
+    finally:
+        _listening.reset(token)
+
+
+def remove_stored(spark: SparkSession, made: Sequence[str]) -> None:
+    """Delete tables that ``listing_stored`` has listed in this run."""
+    for folder in made:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -17,7 +17,7 @@ from .helpers import DOCS, documents, words
 
 
 def test_shards_are_full_and_gapless(spark):
-    docs = spark.createDataFrame(documents(200), DOCS).drop("size", "shard")
+    docs = spark.createDataFrame(documents(200), DOCS).withColumn("home", F.lit("x"))
     rows = sharding.assign_shards(sharding.with_size_and_checksum(docs), 7).collect()
     slots = {}
     for r in rows:
@@ -32,7 +32,7 @@ def test_new_shard_moves_few_homes():
 
 
 def test_mix_meets_targets(spark):
-    docs = spark.createDataFrame(documents(300), DOCS).drop("size")
+    docs = spark.createDataFrame(documents(300), DOCS).withColumns({"target": F.lit("x"), "position": F.lit("x")})
     plan = mixing.plan_mix(mixing.with_words(docs)).collect()
     assert {r.doc_id: r.size for r in plan} == {d[0]: len(words(d[1])) for d in documents(300)}
     for source in {r.source for r in plan}:
@@ -43,6 +43,26 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs).count() == sum(len(r.positions) for r in plan)
 
 
+def test_mix_of_repeated_ids_agrees_between_runs(spark):
+    rows = [(i % 3 or None, " ".join(["w"] * (i + 1)), "s") for i in range(40)] + [(5, "same text", None)] * 4
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    first, again = (mixing.plan_mix(mixing.with_words(d)).select("doc_id", "source", "size", "positions").collect()
+                    for d in (docs, docs.repartition(7, "text")))
+    assert sorted(map(repr, first)) == sorted(map(repr, again))
+
+
+def test_empty_tables_give_empty_results(spark):
+    docs = spark.createDataFrame([], DOCS)
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    bench = spark.createDataFrame([], "item_id long, text string")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    for result in (sharding.assign_shards(sharding.with_size_and_checksum(docs), 4), mixing.mix(docs),
+                   contamination.find_benchmark_texts(docs, bench), spotsigs.with_fingerprint(docs),
+                   language.identify_languages(docs, language.learn(docs)), chat.format_conversations(turns),
+                   token_files.read_documents(token_files.token_blocks(docs, model, 2))):
+        assert result.count() == 0
+
+
 def test_targets_are_shared_again():
     assert mixing.share_targets([10, 100, 0], [5, 1, 1], 100, 2) == [20, 80, 0]
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 from tabflow.llm.tables import store
+from tabflow.session import shared_root
 
 COLUMNS = "doc_id long, text string, source string, lang string"
 
@@ -61,3 +64,19 @@ def test_shards_follow_the_training_order(spark):
         own = sorted((r.slot, r.position) for r in placed if r.shard == shard)
         assert [s for s, _ in own] == list(range(len(own)))
         assert [p for _, p in own] == sorted(p for _, p in own)
+
+
+def test_clashing_columns_and_used_tables(spark, data_dir, tmp_path):
+    added = ["row_key", "position", "size", "text_crc32", "home", "shard", "slot"]
+    rows = [(i, text(f"t{i}x", 10), "ab"[i % 2], "xx") for i in range(40)]
+    docs = spark.createDataFrame(rows, COLUMNS).withColumns({c: F.lit("old") for c in [*added, "url"]})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.read.parquet(f"{data_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    tables = Path(f"{shared_root(spark)}/tabflow/llm".removeprefix("file:"))
+    before = {p.name for p in tables.iterdir()} if tables.exists() else set()
+    result = pipeline.run(spark, str(tmp_path))
+    assert len({p.name for p in tables.iterdir()} - before) == 1  # only the result is left
+    assert set(result.columns) == {*docs.columns} - {"row_key"}
+    placed = result.collect()
+    assert {r.doc_id for r in placed} <= set(range(40)) and len(placed) >= 40
+    assert all(r.url == "old" and r.shard in range(pipeline.SHARDS) and r["size"] == len(r.text) + 1 for r in placed)
