@@ -63,6 +63,24 @@ def test_nodes_hold_the_mean_of_their_rows(spark):
             assert np.isclose(model.value[tree, node], y[at == node].mean(), atol=1e-5)
 
 
+def test_wide_tables_send_little_to_the_driver(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(200, 40))
+    rows = labelled(spark, x, x[:, 0] + x[:, 1])
+    sent, collect = [], type(rows).toPandas
+
+    def counted(df):
+        table = collect(df)
+        sent.append(len(table))
+        return table
+    monkeypatch.setattr(type(rows), "toPandas", counted)
+    model = ExtraTrees(6, 4, seed=1).fit(rows)
+    assert max(sent) <= 6 * 2 ** 3  # a row per node, not one per node and feature
+    monkeypatch.setattr("tabflow.operators.trees.CUTS_AT_ONCE", 100)
+    again = ExtraTrees(6, 4, seed=1).fit(rows)
+    assert (model.cut == again.cut).all() and (model.value == again.value).all()
+
+
 def test_odd_tables(spark):
     same = ExtraTrees(2, 3).fit(labelled(spark, [[1.0], [1.0]], [5, 5]))
     assert (same.feature == -1).all() and np.allclose(same.value[:, 0], 5)
