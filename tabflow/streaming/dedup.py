@@ -4,8 +4,8 @@ Files of rides are read as a stream; every micro-batch is deduplicated by trip_i
 merged into the target table with a left anti join on trip_id, so a repeated delivery
 (in the same batch, a later batch, or a batch replayed after a restart) never adds or
 changes a row. Progress lives in the checkpoint folder, so a stopped stream resumes
-where it stopped. Each merge reads the ids of the whole target, so few large batches cost
-less than many small ones.
+where it stopped. Each merge reads the ids of the whole target, so a batch takes as many
+files as ``BATCH_SIZE`` holds, and adds at most one file per bucket to the target.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from tabflow.session import shared_root
 from tabflow.sources.tables import SCHEMAS, table_path
 
 N_BUCKETS = 64
+#: Bytes of files that one batch takes; a larger file is a batch of its own.
+BATCH_SIZE = 1 << 30
 RIDE_COLUMNS = [f.name for f in SCHEMAS["trips"].fields]
 TARGET_SCHEMA = T.StructType([*SCHEMAS["trips"].fields, T.StructField("bucket", T.IntegerType())])
 
@@ -39,20 +41,25 @@ def _target_exists(spark: SparkSession, target: str) -> bool:
 def merge_batch(batch: DataFrame, target: str) -> None:
     """Append the batch's rides whose trip_id the target does not hold yet."""
     spark = batch.sparkSession
-    new = batch.dropDuplicates(["trip_id"]).withColumn("bucket", _bucket())
+    new = batch.withColumn("bucket", _bucket()).dropDuplicates(["bucket", "trip_id"])
     if _target_exists(spark, target):
         # with a schema, a folder that holds only an interrupted first write reads as empty
         have = spark.read.schema(TARGET_SCHEMA).parquet(target).select("bucket", "trip_id")
         new = new.join(have, on=["bucket", "trip_id"], how="left_anti")
-    new.select(*RIDE_COLUMNS, "bucket").write.mode("append").partitionBy("bucket").parquet(target)
+    # Dealt out by bucket, or every task would add a small file to every bucket.
+    new.select(*RIDE_COLUMNS, "bucket").repartition("bucket").write.mode("append").partitionBy("bucket").parquet(target)
 
 
 def stream_distinct_rides(spark: SparkSession, source_dir: str, target: str, checkpoint: str,
-                          file_glob: str = "*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Run the stream over every file available now and return the target table."""
+                          file_glob: str = "*.parquet", files_per_batch: int | None = None) -> DataFrame:
+    """Run the stream over every file available now and return the target table.
+
+    Batches hold ``files_per_batch`` files, or up to ``BATCH_SIZE`` where it is None.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
     stream = (spark.readStream.schema(SCHEMAS["trips"])
               .option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", files_per_batch)
+              .option(*limit)
               .parquet(source_dir))
     query = (stream.writeStream
              .foreachBatch(lambda batch, _batch_id: merge_batch(batch, target))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tabflow.sources.tables import SCHEMAS, table_path
-from tabflow.streaming.dedup import RIDE_COLUMNS, stream_distinct_rides, trip_stream_dedup
+from tabflow.streaming.dedup import N_BUCKETS, RIDE_COLUMNS, stream_distinct_rides, trip_stream_dedup
 
 
 def test_stream_equals_batch_distinct_and_survives_restart(spark, odd, tmp_path):
@@ -52,3 +52,11 @@ def test_replaced_source_is_read_again(spark, tmp_path):
     assert stream() == stream() == 5
     write(12)
     assert stream() == 12
+
+
+def test_many_small_files_make_few_target_files(spark, tmp_path):
+    columns = [(F.col("id") if f.name == "trip_id" else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["trips"].fields]
+    spark.range(0, 3000, 1, 5).select(*columns).write.parquet(f"{tmp_path}/src")
+    got = stream_distinct_rides(spark, f"{tmp_path}/src", f"{tmp_path}/rides", f"{tmp_path}/progress")
+    assert got.count() == 3000
+    assert len(list((tmp_path / "rides").rglob("*.parquet"))) <= N_BUCKETS
