@@ -5,7 +5,8 @@ appear over training time from 0 to 1; the integral of the schedule is the sourc
 cumulative demand. Documents of a source, in a seeded random order, fill that demand one
 after another, and inverting the demand at a document's place gives its training position.
 Sorting by position yields the curriculum: each source follows its own schedule, and a
-source whose target exceeds its size starts again from its first document.
+source whose target exceeds its size starts again from its first document. ``plan_mix`` gives
+the positions; ``mix`` and ``order_uses`` carry the plan out, with and without the texts.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.hashing import row_hash
-from tabflow.llm.tables import read
+from tabflow.llm.tables import read, store
 from tabflow.llm.words import count_words
 from tabflow.operators.ranking import add_exclusive_sums
 
@@ -109,8 +110,24 @@ def with_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.arrow_udf(count_words, "long")("text"))
 
 
+def order_uses(plan: DataFrame) -> DataFrame:
+    """Carry out a plan of ``plan_mix``: put all uses of all documents in training order.
+
+    Adds ``starts``, for each use the number of words of the mix before it, in the order of
+    ``positions``, and ``taken``, the document's words in the mix.
+    """
+    rows = store(plan.drop("starts", "taken").withColumn("_row", F.monotonically_increasing_id()))
+    uses = rows.select("_row", "doc_id", "size", F.posexplode("positions").alias("_use", "position"))
+    placed = add_exclusive_sums(uses, "position", ["size"], tiebreak=["doc_id", "_row", "_use"])
+    of_row = placed.groupBy("_row").agg(F.sum("size").alias("taken"),
+                                        F.sort_array(F.collect_list(F.struct("_use", "_before_size"))).alias("_uses"))
+    return (rows.join(of_row, "_row", "left")
+            .withColumns({"taken": F.coalesce("taken", F.lit(0).cast("long")),
+                          "starts": F.coalesce(F.col("_uses._before_size"), F.array().cast("array<long>"))})
+            .drop("_row", "_uses"))
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix takes, repeats counted."""
+    """How many words of each document the mix takes, repeats counted, and where they stand in it."""
     plan = plan_mix(with_words(read(spark, data_dir)).select("doc_id", "source", "size"))
-    return plan.select("doc_id", "size", "source_size", "target",
-                       (F.col("size") * F.size("positions")).alias("taken"), "positions")
+    return order_uses(plan).select("doc_id", "size", "source_size", "target", "taken", "positions", "starts")

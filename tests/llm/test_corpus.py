@@ -43,6 +43,18 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(docs).count() == sum(len(r.positions) for r in plan)
 
 
+def test_mixed_uses_follow_each_other(spark):
+    docs = spark.createDataFrame(documents(300), DOCS)
+    plan = mixing.plan_mix(mixing.with_words(docs))
+    rows = mixing.order_uses(plan).collect()
+    assert len(rows) == plan.count() and all(r.taken == r.size * len(r.positions) == r.size * len(r.starts) for r in rows)
+    uses = sorted((p, r.doc_id, i, s, r.size) for r in rows for i, (p, s) in enumerate(zip(r.positions, r.starts)))
+    before = 0
+    for *_, start, size in uses:
+        assert start == before
+        before += size
+
+
 def test_mix_of_repeated_ids_agrees_between_runs(spark):
     rows = [(i % 3 or None, " ".join(["w"] * (i + 1)), "s") for i in range(40)] + [(5, "same text", None)] * 4
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
