@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabflow.operators.binned import BoostedTrees, RandomForest
+from tabflow.plans import jobs
 from tests.test_trees import labelled
 
 
@@ -43,3 +45,10 @@ def test_odd_tables(spark):
     for learner in (RandomForest(3, 2), BoostedTrees(3, 2)):
         assert learner.fit(missing).transform(missing).where("prediction IS NULL OR isnan(prediction)").isEmpty()
         assert learner.fit(missing.where("false")).transform(missing).where("prediction <> 0").isEmpty()
+
+
+def test_vote_of_three_ride_models(spark, sf01, monkeypatch):
+    short = BoostedTrees(5, 4, 0.5, id_col="trip_id")
+    monkeypatch.setattr(jobs, "fare_boosting", lambda seed: short)
+    result = jobs.run_voting_ensemble(spark, sf01)
+    assert result.metrics["r2"] >= 0.5 and result.predictions.where(F.col("fare_pred").isNull()).isEmpty()
