@@ -47,6 +47,11 @@ def test_odd_tables(spark):
         assert learner.fit(missing.where("false")).transform(missing).where("prediction <> 0").isEmpty()
 
 
+def test_ride_forest_reaches_its_floor(spark, sf01):
+    result = jobs.run_forest_regressor(spark, sf01)
+    assert result.metrics["r2"] >= 0.5 and result.predictions.where(F.col("fare_pred").isNull()).isEmpty()
+
+
 def test_vote_of_three_ride_models(spark, sf01, monkeypatch):
     short = BoostedTrees(5, 4, 0.5, id_col="trip_id")
     monkeypatch.setattr(jobs, "fare_boosting", lambda seed: short)
