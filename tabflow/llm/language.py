@@ -75,6 +75,24 @@ class Ways:
                 rows[-1][list(out)] = list(out.values())
         self.rows = np.concatenate(rows)
 
+    @classmethod
+    def joined(cls, parts: Iterable[Ways]) -> tuple[Ways, np.ndarray]:
+        """All automata in one, and the state in which each starts.
+
+        Each is packed before the next one is built, as unpacked states take many times the memory.
+        """
+        whole, starts, n, n_rows, columns = cls([]), [], 0, 1, []
+        for part in parts:
+            starts.append(n)
+            columns.append((part.symbol, np.where(part.after < 0, -1, part.after + n), np.where(part.row > 0, part.row + n_rows - 1, 0),
+                            np.where(part.rows < 0, -1, part.rows + n)[SYMBOLS:]))
+            n, n_rows = n + len(part), n_rows + len(part.rows) // SYMBOLS - 1
+        if columns:
+            symbol, after, row, rows = zip(*columns)
+            whole.symbol, whole.after, whole.row = (np.concatenate(c) for c in (symbol, after, row))
+            whole.rows = np.concatenate([whole.rows, *rows])
+        return whole, np.array(starts, np.int32)
+
     def __len__(self) -> int:
         return len(self.row)
 
@@ -99,12 +117,7 @@ class Parser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         self.symbols = learn_alphabet(samples.values())
-        ways: list[dict[int, int]] = []
-        starts = []
-        for name in self.languages:
-            starts.append(base := len(ways))
-            ways += [{c: to + base for c, to in out.items()} for out in suffix_automaton(self.encode(samples[name]).tolist())]
-        self.starts, self.ways = np.array(starts, np.int32), Ways(ways)
+        self.ways, self.starts = Ways.joined(Ways(suffix_automaton(self.encode(samples[name]).tolist())) for name in self.languages)
 
     def encode(self, text: str) -> np.ndarray:
         points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -160,6 +162,18 @@ def test_phrases_match_a_plain_search():
     assert parser.phrases([text, ""])[:, 0].tolist() == [phrases, 0]
 
 
+def test_languages_are_learned_one_after_the_other():
+    # Texts of random letters, made up for this test.
+    draw, peaks = random.Random(1), []
+    for n in (1, 8):
+        samples = {f"l{i}": "".join(draw.choices("abcdefgh ", k=3000)) for i in range(n)}
+        tracemalloc.start()
+        language.Parser(samples)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 4.5 * peaks[0]
+
+
 def test_language_held_out_accuracy(spark, sf01):
     rows = language.document_languages(spark, sf01).join(spark.read.parquet(f"{sf01}/documents.parquet"), "doc_id")
     right = rows.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0]
