@@ -100,6 +100,21 @@ def test_multinomial_logistic_is_optimal(spark, sf01):
     assert abs(b.sum()) < 1e-9
 
 
+def test_softmax_regression_on_features_of_unlike_scale(spark):
+    from pyspark.ml.functions import array_to_vector
+
+    from tabflow.operators.linear import fit_softmax_newton
+
+    rng = np.random.default_rng(3)
+    x, y = rng.normal(size=(300, 3)) * [1, 100, 0.01] + [0, 500, 0], rng.integers(0, 3, 300)
+    rows = spark.createDataFrame([([float(v) for v in a], int(b)) for a, b in zip(x, y)], "x array<double>, label int")
+    found = fit_softmax_newton(rows.select(array_to_vector("x").alias("features"), "label"), 3, 2.0)
+    p = np.exp(found[:, 0] + x @ found[:, 1:].T)
+    off = p / p.sum(1, keepdims=True) - np.eye(3)[y]
+    assert np.abs(found[:, 1:] + 2.0 * off.T @ x).max() < 1e-5 and np.abs(off.sum(0)).max() < 1e-7
+    assert abs(found[:, 0].sum()) < 1e-9
+
+
 def test_probability_rows_sum_to_one(spark, sf01):
     result = J.run_gbt_multiclass(spark, sf01, rounds=5, depth=3)
     for r in result.predictions.collect():
