@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabflow.operators.binned import BoostedTrees, RandomForest
+from tabflow.operators.binned import BoostedTrees, ForestClassifier, RandomForest
 from tabflow.plans import jobs
 from tests.test_trees import labelled
 
@@ -47,6 +47,15 @@ def test_odd_tables(spark):
         assert learner.fit(missing.where("false")).transform(missing).where("prediction <> 0").isEmpty()
 
 
+def test_forest_gives_shares_of_both_labels(spark):
+    rng = np.random.default_rng(8)
+    x = rng.uniform(size=(600, 4))
+    rows = labelled(spark, x, x[:, 0] > 0.5)
+    share = np.stack(ForestClassifier(20, 4).fit(rows).transform(rows).toPandas()["probability"].map(lambda v: v.toArray()))
+    assert np.allclose(share.sum(axis=1), 1) and share.min() >= 0
+    assert ((share[:, 1] > 0.5) == (x[:, 0] > 0.5)).mean() > 0.95
+
+
 def test_ride_forest_reaches_its_floor(spark, sf01):
     result = jobs.run_forest_regressor(spark, sf01)
     assert result.metrics["r2"] >= 0.5 and result.predictions.where(F.col("fare_pred").isNull()).isEmpty()
