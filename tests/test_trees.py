@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabflow.operators.trees import ExtraTrees, SoftmaxBoosting
+from tabflow.operators.trees import ExtraTrees, SoftmaxBoosting, SortedRows, TreeArrays
 from tabflow.plans import jobs
 
 
@@ -93,3 +93,21 @@ def test_odd_tables(spark):
 def test_ride_trees_reach_their_floor(spark, sf01):
     result = jobs.run_extra_trees_regressor(spark, sf01)
     assert result.metrics["r2"] >= 0.5 and result.predictions.where("fare_pred IS NULL").isEmpty()
+
+
+def test_a_pass_looks_at_runs_of_rows():
+    # Made-up rows: one feature has a value of its own in each row, the others have few values.
+    rng = np.random.default_rng(7)
+    x = np.column_stack([rng.integers(0, 3, 20_000), rng.normal(size=20_000), rng.integers(0, 2, 20_000)]).astype(float)
+    x[rng.random(x.shape) < 0.01] = np.nan
+    y = rng.integers(-1000, 1000, 20_000)
+    tree = TreeArrays.leaves(1, 3)
+    tree.feature[0, :7], tree.cut[0, :7] = [1, 0, 1, 1, -1, 2, 1], [0.1, 0.5, 0.7, -0.4, 0, 0.5, 1.1]
+    rows = SortedRows.of(1, x, y)
+    group, first, end, node = rows.runs(tree, 0, 3)
+    assert len(node) <= 12 * 7
+    reached = tree.nodes(x, 0, 3)
+    for leaf in np.unique(node):
+        here = node == leaf
+        assert (end - first)[here].sum() == (reached == leaf).sum()
+        assert (rows.before[end] - rows.before[first])[here].sum() == y[reached == leaf].sum()
