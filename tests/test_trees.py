@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from tabflow.operators.trees import ExtraTrees, SoftmaxBoosting, SortedRows, TreeArrays
+from tabflow.operators.trees import (BoostedRows, ExtraTrees, OneVsRestBoosting, SoftmaxBoosting, SortedRows,
+                                     TreeArrays)
 from tabflow.plans import jobs
 
 
@@ -111,3 +112,25 @@ def test_a_pass_looks_at_runs_of_rows():
         here = node == leaf
         assert (end - first)[here].sum() == (reached == leaf).sum()
         assert (rows.before[end] - rows.before[first])[here].sum() == y[reached == leaf].sum()
+
+
+def test_sums_of_the_commonest_bin_need_no_listed_values():
+    # Made-up rows with three bins per feature, mostly the first; only the others are listed.
+    rng = np.random.default_rng(9)
+    bins, label = (rng.random((500, 4)) * 1.3 * 2 ** rng.integers(0, 2, (500, 4))).astype(np.uint8), rng.integers(0, 3, 500)
+    row, feature = np.nonzero(bins)
+    rows = BoostedRows(bins, row, 3 * feature + bins[row, feature], label, np.full(500, -1), np.zeros((1, 3, 500)))
+    for tree, (gradient, weight) in SoftmaxBoosting(3)._sums(rows, TreeArrays.leaves(3, 2), 0, [3] * 4):
+        own = np.rint(((label == tree) - 1 / 3) * 2 ** 20)
+        for i in range(4):
+            assert (gradient[0, 3 * i:3 * i + 3] == np.bincount(bins[:, i], own, 3)).all()
+            assert np.allclose(weight[0, 3 * i:3 * i + 3], np.bincount(bins[:, i], minlength=3) * 2 ** 20 / 3, atol=500)
+
+
+def test_models_of_folds_never_see_the_labels_of_their_fold(blobs):
+    folded = blobs.withColumn("fold", (F.col("id") % 2).cast("int"))
+    changed = folded.withColumn("label", F.when(F.col("fold") == 1, 0.0).otherwise(F.col("label")))
+    (other, own), (other_again, own_again) = (OneVsRestBoosting(3, 3, 2).fit_folds(rows, 2) for rows in (folded, changed))
+    assert (own.value == own_again.value).all() and not (other.value == other_again.value).all()
+    scored = own.transform(folded.where("fold = 1")).toPandas()
+    assert np.mean([p.argmax() == y for p, y in zip(scored.probabilities, scored.label)]) > 0.7
